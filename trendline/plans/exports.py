@@ -223,3 +223,12 @@ WATCHLIST_HISTORY_SQL = f"""
 SELECT w.entry_id, c.game_name, c.appid, c.month, c.avg_players, c.peak_players, c.fetched_at
 FROM watchlist w JOIN ({CURRENT_HISTORY_SQL}) c ON w.game_name = c.game_name
 """
+
+LIVE_PLAYERS_SQL = """
+SELECT appid, game_name, avg_players, peak_players, fetched_at
+FROM (SELECT DISTINCT * FROM history_exports WHERE month = 'Last 30 Days')
+QUALIFY row_number() OVER (
+  PARTITION BY appid
+  ORDER BY fetched_at DESC, run_id DESC, avg_players DESC NULLS LAST,
+           peak_players DESC NULLS LAST, game_name ASC NULLS LAST) = 1
+"""

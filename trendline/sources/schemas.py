@@ -71,3 +71,13 @@ RAW_HISTORY = T.StructType([
 
 HISTORY_COLUMNS = [f.name for f in HISTORY_EXPORTS.fields]
 RAW_COLUMNS = [f.name for f in RAW_HISTORY.fields]
+
+# Raw history harvested from stored pages, with run_id last as the partition column.
+HARVEST = T.StructType([
+    T.StructField("listing_page_id", T.LongType()), T.StructField("rank", T.IntegerType()),
+    T.StructField("page_id", T.LongType()), T.StructField("row_no", T.IntegerType()),
+    T.StructField("appid", T.LongType()), T.StructField("game_name", T.StringType()),
+    T.StructField("month", T.StringType()), T.StructField("avg_players", T.DoubleType()),
+    T.StructField("peak_players", T.LongType()), T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("run_id", T.LongType()),
+])

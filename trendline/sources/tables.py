@@ -33,6 +33,17 @@ def read_csv(spark: SparkSession, path: str, schema=schemas.RAW_HISTORY) -> Data
             .csv(path))
 
 
+def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a Parquet table with ``schema``; a table never written reads as empty."""
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace a CSV folder with the DataFrame; NULL is written as an empty field."""
     df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
