@@ -232,3 +232,29 @@ QUALIFY row_number() OVER (
   ORDER BY fetched_at DESC, run_id DESC, avg_players DESC NULLS LAST,
            peak_players DESC NULLS LAST, game_name ASC NULLS LAST) = 1
 """
+
+
+def upsert_current_history(spark: SparkSession, store: str, new_rows: DataFrame) -> DataFrame:
+    """Merge new export rows into the stored current history at ``store``.
+
+    The merged table is checkpointed (materialised in the reliable checkpoint
+    folder) before the store is replaced, so the overwrite never reads the
+    files it deletes. Replaying rows that were already merged changes nothing.
+    """
+    from trendline.sources import schemas, tables
+    current = tables.read_parquet_or_empty(spark, store, schemas.HISTORY_EXPORTS)
+    merged = tables.cut_lineage(ops.merge_into_current(current, new_rows))
+    tables.overwrite_parquet(merged, store)
+    return spark.read.schema(schemas.HISTORY_EXPORTS).parquet(store)
+
+
+def split_exports(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Write accepted and quarantined export rows apart; together they equal the input."""
+    from trendline.sources import tables
+    validated = ops.validate_exports(_exports(spark, data_dir))
+    tables.overwrite_parquet(validated, f"{out_dir}/validated_exports", partition_by=None)
+    stored = spark.read.parquet(f"{out_dir}/validated_exports")
+    tables.overwrite_parquet(stored.where("size(reasons) = 0").drop("reasons"), f"{out_dir}/accepted_exports")
+    tables.overwrite_parquet(stored.where("size(reasons) > 0"), f"{out_dir}/quarantined_exports")
+    return {"accepted": spark.read.parquet(f"{out_dir}/accepted_exports"),
+            "quarantined": spark.read.parquet(f"{out_dir}/quarantined_exports")}

@@ -46,7 +46,9 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace a CSV folder with the DataFrame; NULL is written as an empty field."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
