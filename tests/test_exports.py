@@ -80,3 +80,13 @@ def test_current_history_ignores_arrival_order_and_replay(spark, odd_dir):
     assert shuffled.count() == base.count()
     assert base.exceptAll(replayed.select(cols)).count() == 0
     assert replayed.count() == base.count()
+
+
+@pytest.mark.parametrize("seconds", [1, 3600, 86_400 * 45, 10 ** 9])
+def test_revisions_do_not_depend_on_bucket_width(spark, odd_dir, seconds):
+    from trendline.operators import exports as ops
+    from trendline.sources.tables import read_table
+    ex = read_table(spark, odd_dir, "history_exports")
+    base = ops.history_revisions(ex)
+    other = ops.history_revisions(ex, bucket_seconds=seconds)
+    assert base.count() == other.count() and base.exceptAll(other).count() == 0

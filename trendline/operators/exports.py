@@ -3,9 +3,9 @@
 Each fetch of a game exports its whole history, so one (appid, month) appears
 once per fetch and the hottest game holds a large share of all rows. Every
 operator here therefore reduces with mergeable aggregates (``min_by``, counts,
-sketches) that Spark combines map-side before the shuffle; no operator sorts or
-collects all versions of one key in a single task except where the order of
-versions is the result (:func:`history_revisions`).
+sketches) that Spark combines map-side before the shuffle. Where the order of
+versions is the result (:func:`history_revisions`), versions are sorted within
+fetch-time buckets, so no task holds all versions of one key.
 """
 
 from __future__ import annotations
@@ -113,27 +113,44 @@ def duplicate_export_rows(exports: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
-def history_revisions(exports: DataFrame) -> DataFrame:
+def history_revisions(exports: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
     """Versions of a month whose figures differ from the version just before.
 
     Versions are the distinct rows of one (appid, month), ordered by
     ``fetched_at``, ``run_id``, ``avg_players``, ``peak_players`` with NULL
-    first. The distinct step is a mergeable aggregate, so repeated exports
-    shrink map-side before the window sorts each key's versions.
+    first. A popular game is fetched so often that all versions of one of its
+    months would not fit one task, so versions are split into buckets of
+    ``bucket_seconds`` of fetch time: lags are taken within a bucket, and the
+    first version of a bucket is compared with the last version of the
+    previous bucket, found from a per-bucket summary of one row each.
     """
-    versions = exports.where(F.col("month").isNotNull()).distinct()
-    order = Window.partitionBy("appid", "month").orderBy(
+    versions = (exports.where(F.col("month").isNotNull()).distinct()
+                .withColumn("bucket", F.floor(F.unix_micros("fetched_at") / F.lit(bucket_seconds * 1_000_000))))
+    in_bucket = Window.partitionBy("appid", "month", "bucket").orderBy(
         F.col("fetched_at").asc_nulls_first(), F.col("run_id").asc_nulls_first(),
         F.col("avg_players").asc_nulls_first(), F.col("peak_players").asc_nulls_first())
-    with_prev = versions.select(
+    ranked = versions.select(
+        "appid", "month", "bucket", "run_id", "fetched_at", "avg_players", "peak_players",
+        F.lag("avg_players").over(in_bucket).alias("lag_avg"),
+        F.lag("peak_players").over(in_bucket).alias("lag_peak"),
+        F.row_number().over(in_bucket).alias("pos"))
+    last = versions.groupBy("appid", "month", "bucket").agg(F.max_by(
+        F.struct("avg_players", "peak_players"),
+        F.struct("fetched_at", "run_id", "avg_players", "peak_players")).alias("last"))
+    previous = last.select("appid", "month", "bucket", F.lag("last").over(
+        Window.partitionBy("appid", "month").orderBy("bucket")).alias("prev"))
+    firsts = ranked.where(F.col("pos") == 1).join(previous, ["appid", "month", "bucket"], "left")
+    stitched = firsts.select(
         "appid", "month", "run_id", "fetched_at", "avg_players", "peak_players",
-        F.lag("avg_players").over(order).alias("prev_avg_players"),
-        F.lag("peak_players").over(order).alias("prev_peak_players"),
-        F.row_number().over(order).alias("version"),
-    )
+        F.col("prev.avg_players").alias("prev_avg_players"), F.col("prev.peak_players").alias("prev_peak_players"),
+        F.col("prev").isNotNull().alias("has_prev"))
+    inner = ranked.where(F.col("pos") > 1).select(
+        "appid", "month", "run_id", "fetched_at", "avg_players", "peak_players",
+        F.col("lag_avg").alias("prev_avg_players"), F.col("lag_peak").alias("prev_peak_players"),
+        F.lit(True).alias("has_prev"))
     changed = ~F.col("avg_players").eqNullSafe(F.col("prev_avg_players")) | \
         ~F.col("peak_players").eqNullSafe(F.col("prev_peak_players"))
-    return with_prev.where((F.col("version") > 1) & changed).select(
+    return stitched.unionByName(inner).where(F.col("has_prev") & changed).select(
         "appid", "month", "run_id", "fetched_at",
         "prev_avg_players", "avg_players", "prev_peak_players", "peak_players")
 
