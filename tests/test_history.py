@@ -8,7 +8,7 @@ NAMES = [
     "chart_game_trends", "games_dimension", "load_history_tables", "history_with_names",
     "latest_player_data", "latest_player_data_literal", "top_games_avg", "yearly_trends",
     "database_summary", "top_latest_games", "first_year_cohort", "cohort_history", "tracked_history",
-    "ordered_history", "chart_year_scatter", "chart_cohort_lines",
+    "ordered_history", "chart_year_scatter", "chart_cohort_lines", "series_gaps",
 ]
 
 

@@ -126,3 +126,18 @@ def chart_game_trends(trimmed: DataFrame, key: str = KEY) -> DataFrame:
             .select(key, "appid", "month", "date", "m.measure", "m.value",
                     labels.date_to_label("lo").alias("first_month"),
                     labels.date_to_label("hi").alias("last_month")))
+
+
+def series_gaps(trimmed: DataFrame, key: str = KEY) -> DataFrame:
+    """Calendar months missing between each series' first and last dated month.
+
+    Lags and backtest frames count rows, so a gap silently stretches them; this
+    lists every missing month with the series' range. A series spans at most
+    the months ever listed, so the generated month sequence stays small.
+    """
+    dated = trimmed.where(F.col("date").isNotNull()).select(key, "date").distinct()
+    ranges = dated.groupBy(key).agg(F.min("date").alias("first_month"), F.max("date").alias("last_month"))
+    months = ranges.select(key, "first_month", "last_month", F.explode(
+        F.sequence("first_month", "last_month", F.expr("INTERVAL 1 MONTH"))).alias("missing_month"))
+    return (months.join(dated.withColumnRenamed("date", "missing_month"), [key, "missing_month"], "left_anti")
+            .select(key, "missing_month", "first_month", "last_month"))

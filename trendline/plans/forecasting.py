@@ -26,7 +26,12 @@ def features_of(panel: Panel) -> DataFrame:
 
 
 def split_features(panel: Panel) -> DataFrame:
-    return feat.with_split(features_of(panel))
+    """Feature rows with their split, materialised once per panel for jobs that branch."""
+    cached = getattr(panel, "_split_features", None)
+    if cached is None:
+        cached = tables.cut_lineage(feat.with_split(features_of(panel)))
+        panel._split_features = cached
+    return cached
 
 
 def train_rows(panel: Panel) -> DataFrame:

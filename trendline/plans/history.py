@@ -24,13 +24,20 @@ COHORT_YEAR = 2012
 
 
 class Panel:
-    """The stages of the history chain over one data folder, built lazily."""
+    """The stages of the history chain over one data folder.
+
+    The trim flags (every current row with its position and ``kept`` flag)
+    feed the dimension, the fact and all reports; they are materialised once
+    in the checkpoint folder on first use, so the export merge runs once per
+    job however many branches read it.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of=AS_OF,
                  threshold: float = THRESHOLD, k: int = RUN_LENGTH, exports: DataFrame | None = None):
         self.spark = spark
         self.exports = exports if exports is not None else read_table(spark, data_dir, "history_exports")
         self.as_of, self.threshold, self.k = as_of, threshold, k
+        self._flags: DataFrame | None = None
 
     @property
     def current(self) -> DataFrame:
@@ -38,7 +45,9 @@ class Panel:
 
     @property
     def flags(self) -> DataFrame:
-        return cleaning.trim_flags(self.current, self.threshold, self.k)
+        if self._flags is None:
+            self._flags = tables.cut_lineage(cleaning.trim_flags(self.current, self.threshold, self.k))
+        return self._flags
 
     @property
     def trimmed(self) -> DataFrame:
@@ -349,3 +358,17 @@ SELECT game_name, CAST(row_number() OVER (PARTITION BY game_name ORDER BY year N
        peak_players NULLS LAST) AS INTEGER) AS point, year, month_num, avg_players
 FROM named WHERE appid IN (SELECT appid FROM fact GROUP BY appid HAVING min(year) = 2012)
 """)
+
+
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months missing inside each trimmed series."""
+    return cleaning.series_gaps(Panel(spark, data_dir).trimmed)
+
+
+SERIES_GAPS_SQL = _with("""
+SELECT r.game_name, CAST(m.missing_month AS DATE) AS missing_month, r.first_month, r.last_month
+FROM (SELECT game_name, min(date) AS first_month, max(date) AS last_month FROM trimmed
+      WHERE date IS NOT NULL GROUP BY game_name) r,
+     LATERAL (SELECT unnest(generate_series(r.first_month, r.last_month, INTERVAL 1 MONTH)) AS missing_month) m
+WHERE NOT EXISTS (SELECT 1 FROM trimmed t WHERE t.game_name = r.game_name AND t.date = CAST(m.missing_month AS DATE))
+""")

@@ -60,13 +60,30 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None =
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``; others stay untouched."""
-    (df.write.mode("overwrite")
+    """Replace only the partitions present in ``df``; others stay untouched.
+
+    Rows are first clustered by the partition columns, so each partition is
+    written by one task as one file instead of one small file per task. Use it
+    for keys whose partitions are bounded in size, such as one crawl run.
+    """
+    (df.repartition(*partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least the cluster's parallelism when it arrives in fewer partitions.
+
+    A small table of large rows (stored HTML pages) can land in one or two
+    input splits, which would leave all CPU-heavy parsing to one or two tasks.
+    A large input already has many splits and is returned unchanged, so its
+    rows are never shuffled before parsing.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 _LOCAL_ROOT: dict[str, str] = {}
 
 
@@ -100,10 +117,13 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a Parquet stage in the shared folder and read it back.
 
-    A lost executor then costs a re-read of the checkpoint, not a recompute of
-    the whole upstream plan.
+    Every later branch reads the stage instead of recomputing the upstream
+    plan, and a lost executor costs a re-read rather than a recompute. Parquet
+    keeps the stage columnar and compressed, unlike a serialized RDD checkpoint.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

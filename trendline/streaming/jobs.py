@@ -105,14 +105,15 @@ def run_page_stream(spark: SparkSession, pages_path: str, runs: DataFrame, out_d
     stores = {name: f"{out_dir}/store/{name}" for name in ("pages", "anchors", "candidates")}
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        classified = parse.classify(batch)
+        # The batch feeds three store writes; keep it in memory for the batch only.
+        classified = parse.classify(tables.spread(batch)).persist()
         schema = {
             "pages": _write_run_partitions(classified.drop("html"), stores["pages"], batch_id),
             "anchors": _write_run_partitions(parse.listing_anchors(classified), stores["anchors"], batch_id),
             "candidates": _write_run_partitions(parse.history_candidates(classified), stores["candidates"],
                                                 batch_id),
         }
-        touched = batch.select("run_id").distinct()
+        touched = classified.select("run_id").distinct()
 
         def stored(name):
             rows = tables.read_parquet_or_empty(spark, stores[name], schema[name])
@@ -124,6 +125,7 @@ def run_page_stream(spark: SparkSession, pages_path: str, runs: DataFrame, out_d
         tables.replace_partitions(hv.harvest_history(entries, candidates), f"{out_dir}/harvest", ["run_id"])
         health = hv.crawl_health(run_rows, pages_seen, entries, candidates)
         tables.replace_partitions(health, f"{out_dir}/health", ["run_id"])
+        classified.unpersist()
 
     query = (source.writeStream.foreachBatch(process)
              .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start())
