@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, name, sql):
     df = getattr(plans, name)(spark, odd_dir)
     assert_same(df, duck(odd_dir), sql)
 

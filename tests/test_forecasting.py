@@ -166,7 +166,7 @@ SQL_NAMES = ["feature_table", "chronological_split", "split_summary", "missing_v
 
 
 @pytest.mark.parametrize("name", SQL_NAMES)
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, name):
     from tests.oracle import assert_same, duck
     df = getattr(plans, name)(spark, odd_dir)
     assert_same(df, duck(odd_dir), getattr(plans, name.upper() + "_SQL"))

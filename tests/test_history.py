@@ -13,7 +13,7 @@ NAMES = [
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, name):
     df = getattr(plans, name)(spark, odd_dir)
     sql = getattr(plans, name.upper() + "_SQL")
     assert_same(df, duck(odd_dir), sql)

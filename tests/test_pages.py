@@ -2,13 +2,13 @@ import collections
 
 import pytest
 
-from tests import page_reference as ref
+from tests import page_walker as ref
 from tests.oracle import canon
 from trendline.plans import harvesting as plans
 
 
 @pytest.fixture(scope="module")
-def reference(spark, odd_dir):
+def walked(spark, odd_dir):
     pages = [r.asDict() for r in spark.read.parquet(f"{odd_dir}/chart_pages.parquet").collect()]
     runs = [r.asDict() for r in spark.read.parquet(f"{odd_dir}/crawl_runs.parquet").collect()]
     return ref.harvest(pages, runs), runs
@@ -18,34 +18,34 @@ def bag(rows):
     return collections.Counter(canon(tuple(r)) for r in rows)
 
 
-def test_listing_links(spark, odd_dir, reference):
+def test_listing_links(spark, odd_dir, walked):
     got = plans.listing_links(spark, odd_dir).collect()
-    assert bag(got) == bag(reference[0]["links"]) and got
+    assert bag(got) == bag(walked[0]["links"]) and got
 
 
-def test_page_history_rows(spark, odd_dir, reference):
+def test_page_history_rows(spark, odd_dir, walked):
     got = plans.page_history_rows(spark, odd_dir).collect()
-    exp = [(p, a, n, m, avg, peak) for p, _, a, n, m, avg, peak, _ in reference[0]["rows"]]
+    exp = [(p, a, n, m, avg, peak) for p, _, a, n, m, avg, peak, _ in walked[0]["rows"]]
     assert bag(got) == bag(exp) and got
 
 
-def test_harvest_rejects(spark, odd_dir, reference):
+def test_harvest_rejects(spark, odd_dir, walked):
     got = plans.harvest_rejects(spark, odd_dir).collect()
-    assert bag(got) == bag(reference[0]["rejects"])
+    assert bag(got) == bag(walked[0]["rejects"])
     assert {r.kind for r in got} == {"history_row", "listing_link"}
 
 
-def test_failed_pages(spark, odd_dir, reference):
-    assert bag(plans.failed_pages(spark, odd_dir).collect()) == bag(reference[0]["failed"])
+def test_failed_pages(spark, odd_dir, walked):
+    assert bag(plans.failed_pages(spark, odd_dir).collect()) == bag(walked[0]["failed"])
 
 
-def test_harvest_history(spark, odd_dir, reference):
+def test_harvest_history(spark, odd_dir, walked):
     got = plans.harvest_history(spark, odd_dir).collect()
-    assert bag(got) == bag(reference[0]["harvest"]) and got
+    assert bag(got) == bag(walked[0]["harvest"]) and got
 
 
-def test_crawl_health(spark, odd_dir, reference):
-    r, runs = reference
+def test_crawl_health(spark, odd_dir, walked):
+    r, runs = walked
     got = {x.run_id: x for x in plans.crawl_health(spark, odd_dir).collect()}
     assert set(got) == {x["run_id"] for x in runs}
     for run in runs:
@@ -59,8 +59,8 @@ def test_crawl_health(spark, odd_dir, reference):
         assert g.stopped == (run["finished_at"] is None)
 
 
-def test_resume_stopped_runs(spark, odd_dir, reference):
-    r, runs = reference
+def test_resume_stopped_runs(spark, odd_dir, walked):
+    r, runs = walked
     covered = set(r["good_games"])
     for run in runs:
         if run["resumed_from"] is not None:

@@ -97,7 +97,7 @@ def approx_player_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_player_quantiles(ops.current_history(_exports(spark, data_dir)))
 
 
-# Reference SQL (DuckDB dialect) over views named like the tables; the tests
+# Expected-result SQL (DuckDB dialect) over views named like the tables; the tests
 # compare each job with it.
 
 CURRENT_HISTORY_SQL = """

@@ -227,7 +227,7 @@ def backtest_custom_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
     return bt.backtest_custom_estimator(features_of(Panel(spark, data_dir)))
 
 
-# Reference SQL (DuckDB dialect) for the jobs that SQL states directly; the
+# Expected-result SQL (DuckDB dialect) for the jobs that SQL states directly; the
 # multi-feature fits and the condition number are checked against NumPy.
 
 

@@ -192,7 +192,7 @@ def chart_cohort_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.chart_cohort_lines(loading.cohort_rows(p.named, p.fact, COHORT_YEAR))
 
 
-# Reference SQL (DuckDB dialect) over views named like the tables; the tests
+# Expected-result SQL (DuckDB dialect) over views named like the tables; the tests
 # compare each job with it. The shared CTEs spell out the chain once.
 
 _MONTHS_LOWER = ("['january','february','march','april','may','june','july','august',"
