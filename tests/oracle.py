@@ -49,12 +49,40 @@ def rows_of(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
-def assert_same(spark_df, con, sql: str, digits: int = 6):
-    got = collections.Counter(canon(tuple(r), digits) for r in spark_df.collect())
-    exp = collections.Counter(canon(tuple(r), digits) for r in con.execute(sql).fetchall())
-    missing = exp - got
-    extra = got - exp
+def _split(value, floats):
+    """Canonical value with every float replaced by a marker; floats collected in order."""
+    if isinstance(value, float) and not (math.isnan(value) or math.isinf(value)):
+        floats.append(value)
+        return "<f>"
+    if isinstance(value, (list, tuple)) or hasattr(value, "asDict"):
+        return tuple(_split(x, floats) for x in value)
+    return canon(value)
+
+
+def _close(a, b, rel):
+    return all(math.isclose(x, y, rel_tol=rel, abs_tol=rel) for x, y in zip(a, b)) and len(a) == len(b)
+
+
+def assert_same(spark_df, con, sql: str, rel: float = 1e-6):
+    """Same multiset of rows: exact on non-float fields, floats within ``rel``."""
+    def groups(rows):
+        out = collections.defaultdict(list)
+        for r in rows:
+            floats = []
+            key = _split(tuple(r), floats)
+            out[key].append(tuple(floats))
+        return out
+
+    got = groups(spark_df.collect())
+    exp = groups(con.execute(sql).fetchall())
+    missing = {k: len(v) for k, v in exp.items() if len(got.get(k, [])) != len(v)}
+    extra = {k: len(v) for k, v in got.items() if len(exp.get(k, [])) != len(v)}
     assert not missing and not extra, (
-        f"{sum(missing.values())} missing, {sum(extra.values())} extra; "
-        f"missing e.g. {list(missing)[:3]}; extra e.g. {list(extra)[:3]}")
-    return sum(got.values())
+        f"row keys differ; expected-only e.g. {list(missing)[:3]}; result-only e.g. {list(extra)[:3]}")
+    bad = []
+    for k, exp_floats in exp.items():
+        for a, b in zip(sorted(got[k]), sorted(exp_floats)):
+            if not _close(a, b, rel):
+                bad.append((k, a, b))
+    assert not bad, f"{len(bad)} rows differ in float values, e.g. {bad[:3]}"
+    return sum(len(v) for v in got.values())

@@ -108,7 +108,7 @@ def test_views_on_small_tables(spark):
                       ("Beta", 2013): (50.0, 80), ("Gamma", 2013): (20.0, 45)}
     summary = loading.database_summary(games, fact).collect()[0]
     assert tuple(summary) == (4, 8, 2012, 2013)
-    cohort = loading.cohort_history(named, fact, 2012).collect()
+    cohort = loading.cohort_history(named, 2012).collect()
     assert sorted(r.month for r in cohort) == ["December 2012", "January 2013", "November 2012"]
 
 

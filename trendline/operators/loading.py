@@ -35,6 +35,23 @@ def history_with_names(fact: DataFrame, games: DataFrame) -> DataFrame:
     return games.join(fact, "appid", "inner").select("game_name", *FACT_COLUMNS)
 
 
+def named_history(trimmed: DataFrame, as_of) -> DataFrame:
+    """:func:`history_with_names` of the dimension and fact of ``trimmed``, in one pass.
+
+    The names of each id are gathered over a window partitioned by appid
+    (before invalid labels are dropped, as the dimension is) and every fact row
+    is repeated once per name. An id has few names and at most one row per
+    month label, so the window stays small, and no join or second read of
+    ``trimmed`` is needed.
+    """
+    names = F.array_sort(F.collect_set("game_name").over(Window.partitionBy("appid")))
+    year, month_num = labels.label_to_parts("month", as_of)
+    rows = (trimmed.select("appid", "month", "avg_players", "peak_players", "date", names.alias("names"),
+                           year.alias("year"), month_num.alias("month_num"))
+            .dropna(subset=["year", "month_num"]))
+    return rows.select(F.explode("names").alias("game_name"), *FACT_COLUMNS)
+
+
 def latest_player_data(named: DataFrame) -> DataFrame:
     """Rows at each id's greatest (year, month_num), compared as a pair; ties all kept."""
     newest = F.max(F.struct("year", "month_num")).over(Window.partitionBy("appid"))
@@ -95,20 +112,29 @@ def first_year_cohort(fact: DataFrame, year: int = 2012) -> DataFrame:
             .where(F.col("first_year") == F.lit(year)))
 
 
-def cohort_rows(named: DataFrame, fact: DataFrame, year: int = 2012) -> DataFrame:
-    """Whole named history, all columns, of the ids first observed in ``year``."""
-    cohort = first_year_cohort(fact, year).select("appid")
-    return named.join(cohort, "appid", "left_semi")
+def cohort_rows(named: DataFrame, year: int = 2012) -> DataFrame:
+    """Whole named history, all columns, of the ids first observed in ``year``.
+
+    Every fact row of an id appears in the named history under each of its
+    names, so the smallest year over the id's named rows is its first observed
+    year; a window by appid finds it without a join.
+    """
+    first = F.min("year").over(Window.partitionBy("appid"))
+    return named.withColumn("first_year", first).where(F.col("first_year") == F.lit(year)).drop("first_year")
 
 
-def cohort_history(named: DataFrame, fact: DataFrame, year: int = 2012) -> DataFrame:
+def cohort_history(named: DataFrame, year: int = 2012) -> DataFrame:
     """Whole named history of the ids first observed in ``year``, every year included."""
-    return cohort_rows(named, fact, year).select(*NAMED_COLUMNS)
+    return cohort_rows(named, year).select(*NAMED_COLUMNS)
+
 
+def tracked_history(named: DataFrame) -> DataFrame:
+    """Named history of every id with any fact row.
 
-def tracked_history(named: DataFrame, fact: DataFrame) -> DataFrame:
-    """Named history of every id with any fact row."""
-    return named.join(fact.select("appid").distinct(), "appid", "left_semi").select(*NAMED_COLUMNS)
+    The named history is an inner join of fact and dimension, so every one of
+    its ids has fact rows and all rows are kept.
+    """
+    return named.select(*NAMED_COLUMNS)
 
 
 def ordered_history(named: DataFrame) -> DataFrame:

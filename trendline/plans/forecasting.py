@@ -26,12 +26,12 @@ def features_of(panel: Panel) -> DataFrame:
 
 
 def split_features(panel: Panel) -> DataFrame:
-    """Feature rows with their split, materialised once per panel for jobs that branch."""
-    cached = getattr(panel, "_split_features", None)
-    if cached is None:
-        cached = tables.cut_lineage(feat.with_split(features_of(panel)))
-        panel._split_features = cached
-    return cached
+    return feat.with_split(features_of(panel))
+
+
+def shared_split_features(panel: Panel) -> DataFrame:
+    """Split feature rows materialised once, for jobs that fit and then score."""
+    return tables.cut_lineage(split_features(panel))
 
 
 def train_rows(panel: Panel) -> DataFrame:
@@ -145,7 +145,7 @@ def _fits(rows: DataFrame, specs) -> DataFrame:
 
 def validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation errors of the three fitted models and the baseline."""
-    rows = split_features(Panel(spark, data_dir))
+    rows = shared_split_features(Panel(spark, data_dir))
     fits = _fits(rows.where(F.col("split") == "train"), VAL_MODELS)
     preds = _predictions(rows.where(F.col("split") == "val"), fits, VAL_MODELS)
     return models.scores(preds, [KEY, "model_name"])
@@ -153,7 +153,7 @@ def validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal refit on train plus validation, scored with the baseline on test."""
-    rows = split_features(Panel(spark, data_dir))
+    rows = shared_split_features(Panel(spark, data_dir))
     fits = models.fit(rows.where(F.col("split").isin("train", "val")), models.SEASONAL_OLS)
     preds = _predictions(rows.where(F.col("split") == "test"), fits, [models.SEASONAL_OLS])
     scored = models.scores(preds, [KEY, "model_name"])

@@ -26,10 +26,10 @@ COHORT_YEAR = 2012
 class Panel:
     """The stages of the history chain over one data folder.
 
-    The trim flags (every current row with its position and ``kept`` flag)
-    feed the dimension, the fact and all reports; they are materialised once
-    in the checkpoint folder on first use, so the export merge runs once per
-    job however many branches read it.
+    Single-consumer jobs stay one lazy plan. Jobs that read the trimmed
+    history in more than one branch (dimension and fact, for instance) use
+    :attr:`shared_trimmed`, which is materialised once in the checkpoint
+    folder, so the export merge runs once per job.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of=AS_OF,
@@ -37,7 +37,7 @@ class Panel:
         self.spark = spark
         self.exports = exports if exports is not None else read_table(spark, data_dir, "history_exports")
         self.as_of, self.threshold, self.k = as_of, threshold, k
-        self._flags: DataFrame | None = None
+        self._shared: DataFrame | None = None
 
     @property
     def current(self) -> DataFrame:
@@ -45,25 +45,29 @@ class Panel:
 
     @property
     def flags(self) -> DataFrame:
-        if self._flags is None:
-            self._flags = tables.cut_lineage(cleaning.trim_flags(self.current, self.threshold, self.k))
-        return self._flags
+        return cleaning.trim_flags(self.current, self.threshold, self.k)
 
     @property
     def trimmed(self) -> DataFrame:
         return self.flags.where("kept").select(*cleaning.TRIMMED_COLUMNS)
 
+    @property
+    def shared_trimmed(self) -> DataFrame:
+        if self._shared is None:
+            self._shared = tables.cut_lineage(self.trimmed)
+        return self._shared
+
     @property
     def games(self) -> DataFrame:
-        return loading.games_dimension(self.trimmed)
+        return loading.games_dimension(self.shared_trimmed)
 
     @property
     def fact(self) -> DataFrame:
-        return loading.player_history(self.trimmed, self.as_of)
+        return loading.player_history(self.shared_trimmed, self.as_of)
 
     @property
     def named(self) -> DataFrame:
-        return loading.history_with_names(self.fact, self.games)
+        return loading.named_history(self.trimmed, self.as_of)
 
 
 def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +102,7 @@ def chart_game_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def games_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games dimension of the trimmed history."""
-    return Panel(spark, data_dir).games
+    return loading.games_dimension(Panel(spark, data_dir).trimmed)
 
 
 def load_tables(panel: Panel, out_dir: str) -> dict[str, DataFrame]:
@@ -161,19 +165,18 @@ def top_latest_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_year_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids first observed in 2012."""
-    return loading.first_year_cohort(Panel(spark, data_dir).fact, COHORT_YEAR)
+    p = Panel(spark, data_dir)
+    return loading.first_year_cohort(loading.player_history(p.trimmed, p.as_of), COHORT_YEAR)
 
 
 def cohort_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole history of the 2012 cohort."""
-    p = Panel(spark, data_dir)
-    return loading.cohort_history(p.named, p.fact, COHORT_YEAR)
+    return loading.cohort_history(Panel(spark, data_dir).named, COHORT_YEAR)
 
 
 def tracked_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named history of every game with any history."""
-    p = Panel(spark, data_dir)
-    return loading.tracked_history(p.named, p.fact)
+    return loading.tracked_history(Panel(spark, data_dir).named)
 
 
 def ordered_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,8 +191,7 @@ def chart_year_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_cohort_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbered monthly series of the 2012 cohort."""
-    p = Panel(spark, data_dir)
-    return loading.chart_cohort_lines(loading.cohort_rows(p.named, p.fact, COHORT_YEAR))
+    return loading.chart_cohort_lines(loading.cohort_rows(Panel(spark, data_dir).named, COHORT_YEAR))
 
 
 # Expected-result SQL (DuckDB dialect) over views named like the tables; the tests
