@@ -91,40 +91,69 @@ def ingest_live_players(spark: SparkSession, exports_path: str, out_dir: str,
     return maintained_table(spark, out_dir, ["appid"], LIVE_COLUMNS, live_schema)
 
 
-def _write_run_partitions(df: DataFrame, path: str, batch_id: int) -> T.StructType:
-    """Replace this batch's partitions of a store; return the stored schema."""
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> T.StructType:
+    """Replace this batch's partition of a log table; return the stored schema.
+
+    Each task writes its rows sorted by run_id into the batch's one folder, so
+    Parquet row-group statistics let later reads skip other runs.
+    """
     stored = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    tables.replace_partitions(stored, path, ["run_id", "batch_id"])
+    (stored.sortWithinPartitions("run_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
     return stored.schema
 
 
+RUN_INDEX = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("batch_id", T.LongType())])
+
+
+def _newest_per_run(spark: SparkSession, out_dir: str, rows: DataFrame) -> DataFrame:
+    """Rows of each run from the newest batch that recomputed it.
+
+    The newest batch comes from the index of runs each batch touched, so a run
+    whose latest recomputation produced no rows correctly has none.
+    """
+    index = tables.read_parquet_or_empty(spark, f"{out_dir}/store/runs", RUN_INDEX)
+    newest = index.groupBy("run_id").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, ["run_id", "batch_id"], "left_semi").drop("batch_id")
+
+
 def run_page_stream(spark: SparkSession, pages_path: str, runs: DataFrame, out_dir: str,
                     max_files: int | None = None) -> None:
-    """Process every available page file: parse, store, and refresh the touched runs."""
+    """Process every available page file: parse, store, and recompute the touched runs.
+
+    Per micro-batch: parsed pages, anchors and history rows are appended to
+    logs partitioned by batch id, with an index of the runs each batch holds.
+    The runs touched by the batch are then recomputed from exactly the batches
+    that hold them (partition pruning on batch id), and their harvest rows and
+    health counts are appended to output logs. Replaying a batch replaces its
+    partitions, so output is exactly-once.
+    """
     source = stream_source(spark, pages_path, schemas.CHART_PAGES, max_files)
-    stores = {name: f"{out_dir}/store/{name}" for name in ("pages", "anchors", "candidates")}
+    store = {name: f"{out_dir}/store/{name}" for name in ("pages", "anchors", "candidates", "runs")}
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds three store writes; keep it in memory for the batch only.
+        # The batch feeds several writes; keep it in memory for this batch only.
         classified = parse.classify(tables.spread(batch)).persist()
+        touched = classified.select("run_id").distinct()
         schema = {
-            "pages": _write_run_partitions(classified.drop("html"), stores["pages"], batch_id),
-            "anchors": _write_run_partitions(parse.listing_anchors(classified), stores["anchors"], batch_id),
-            "candidates": _write_run_partitions(parse.history_candidates(classified), stores["candidates"],
-                                                batch_id),
+            "pages": _write_batch(classified.drop("html"), store["pages"], batch_id),
+            "anchors": _write_batch(parse.listing_anchors(classified), store["anchors"], batch_id),
+            "candidates": _write_batch(parse.history_candidates(classified), store["candidates"], batch_id),
+            "runs": _write_batch(touched, store["runs"], batch_id),
         }
-        touched = classified.select("run_id").distinct()
+        index = tables.read_parquet_or_empty(spark, store["runs"], schema["runs"])
+        holding = index.join(touched, "run_id", "left_semi").select("batch_id").distinct()
 
         def stored(name):
-            rows = tables.read_parquet_or_empty(spark, stores[name], schema[name])
-            return rows.drop("batch_id").join(touched, "run_id", "left_semi")
+            rows = tables.read_parquet_or_empty(spark, store[name], schema[name])
+            return (rows.join(holding, "batch_id", "left_semi").drop("batch_id")
+                    .join(touched, "run_id", "left_semi"))
 
         pages_seen, anchors, candidates = stored("pages"), stored("anchors"), stored("candidates")
-        run_rows = runs.join(touched, "run_id", "left_semi")
         entries = hv.counted_entries(anchors, runs)
-        tables.replace_partitions(hv.harvest_history(entries, candidates), f"{out_dir}/harvest", ["run_id"])
-        health = hv.crawl_health(run_rows, pages_seen, entries, candidates)
-        tables.replace_partitions(health, f"{out_dir}/health", ["run_id"])
+        _write_batch(hv.harvest_history(entries, candidates), f"{out_dir}/harvest", batch_id)
+        health = hv.crawl_health(runs.join(touched, "run_id", "left_semi"), pages_seen, entries, candidates)
+        _write_batch(health, f"{out_dir}/health", batch_id)
         classified.unpersist()
 
     query = (source.writeStream.foreachBatch(process)
@@ -132,19 +161,20 @@ def run_page_stream(spark: SparkSession, pages_path: str, runs: DataFrame, out_d
     _run_until_caught_up(query)
 
 
-
-
 def harvested(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The accumulated harvest, partitioned by run."""
-    return (tables.read_parquet_or_empty(spark, f"{out_dir}/harvest", schemas.HARVEST)
-            .select(*hv.HARVEST_COLUMNS))
+    """The accumulated harvest: each run's rows from its newest recomputation."""
+    schema = T.StructType([f for f in schemas.HARVEST.fields] + [T.StructField("batch_id", T.LongType())])
+    rows = tables.read_parquet_or_empty(spark, f"{out_dir}/harvest", schema)
+    return _newest_per_run(spark, out_dir, rows).select(*hv.HARVEST_COLUMNS)
 
 
 def health(spark: SparkSession, out_dir: str, runs: DataFrame) -> DataFrame:
     """Health counts of every run; runs without pages so far count zero."""
     counts = [c for c in hv.HEALTH_COLUMNS if c not in ("run_id", "stopped")]
-    schema = T.StructType([T.StructField(c, T.LongType()) for c in counts] + [T.StructField("run_id", T.LongType())])
-    stored = tables.read_parquet_or_empty(spark, f"{out_dir}/health", schema).select("run_id", *counts)
+    schema = T.StructType([T.StructField("run_id", T.LongType())] + [T.StructField(c, T.LongType()) for c in counts]
+                          + [T.StructField("stopped", T.BooleanType()), T.StructField("batch_id", T.LongType())])
+    stored = _newest_per_run(spark, out_dir, tables.read_parquet_or_empty(spark, f"{out_dir}/health", schema)
+                             ).select("run_id", *counts)
     out = runs.select("run_id", F.col("finished_at").isNull().alias("stopped")).join(stored, "run_id", "left")
     return out.select("run_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
                       "stopped")
