@@ -1,10 +1,13 @@
 import collections
+import html
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import page_walker as ref
 from tests.oracle import canon
 from trendline.plans import harvesting as plans
+from trendline.sources.pages import decode_entities
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +82,14 @@ def test_site_pages_without_tables_yield_nothing(spark, sf_small):
     classified = parse.classify(site)
     assert parse.listing_anchors(classified).count() == 0
     assert parse.history_candidates(classified).count() == 0
+
+
+def test_character_references_decode_like_html_unescape(spark):
+    # Made-up cell texts covering named, decimal and hex references, escaped
+    # references, invalid code points and stray ampersands.
+    texts = ["plain", "Tom &amp; Jerry", "&amp;lt;", "&amp;#39;", "It&#39;s", "It&#x27;s", "caf&#233;",
+             "&#x1F600;!", "&#X41;&#65;", "&#0;", "&#xD800;", "&#1114112;", "&#99999999999999999999;",
+             "a & b", "&unknown; &", "&lt;b&gt;", "&#0065;", "&nbsp;x", "&", "&#;", "&#x;", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = df.select("s", decode_entities(F.col("s")).alias("d")).collect()
+    assert [(r.s, r.d) for r in got] == [(t, None if t is None else html.unescape(t)) for t in texts]
