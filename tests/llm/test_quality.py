@@ -56,3 +56,11 @@ def test_empty_table_and_clashing_columns(spark):
     rows = [(1, "a b", "en", "s", 7, "x")]
     got = quality.judge(spark.createDataFrame(rows, SCHEMA + ", n_words int, kept string")).first()
     assert (got.n_words, got.kept, got.base_failed) == (2, False, True)
+
+
+def test_measures_of_the_stored_documents(spark, odd_dir):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()}
+    for r in quality.quality_verdicts(spark, odd_dir).collect():
+        text = texts[r.doc_id]
+        if len(text or "") < 3000:
+            assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == measures(text)

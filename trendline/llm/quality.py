@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendline.llm.text import WHITE_SPACE, text_or_empty, with_window_hashes, words
+from trendline.llm.text import WHITE_SPACE, text_or_empty, window_hashes, words
 from trendline.sources.tables import cut_lineage, table_path
 
 SYMBOLS = "[#*$%&|<>]"
@@ -47,7 +47,7 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     step = step.select(
         *keep, "_text", words(F.col("_text")).alias("_words"),
         F.filter(F.split("_text", "\n"), lambda line: F.btrim(line, blank) != "").alias("_lines"))
-    step = with_window_hashes(step, "_words", REPEAT_WORDS, "_runs")
+    step = step.withColumn("_runs", window_hashes(F.col("_words"), REPEAT_WORDS))
     step = step.select(
         *keep, F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),

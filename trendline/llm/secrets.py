@@ -18,7 +18,7 @@ from re import _parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendline.llm.text import lower_ascii, text_or_empty
+from trendline.llm.text import bound, lower_ascii, text_or_empty
 from trendline.sources.tables import table_path
 
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
@@ -107,10 +107,13 @@ def trigram_query(pattern: str) -> Query:
 
 
 def trigram_postings(docs: DataFrame, trigrams: list[str], id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """The index: one row (``trigram``, ``id_col``) per listed trigram and text that holds it in any case."""
-    lowered = docs.select(id_col, lower_ascii(text_or_empty(text)).alias("_low"))
-    held = F.filter(F.array(*map(F.lit, trigrams)), lambda gram: F.contains("_low", gram))
-    return lowered.select(id_col, F.explode(held).alias("trigram"))
+    """The index: one row (``trigram``, ``id_col``) per listed trigram and text that holds it in any case.
+
+    A text that holds none has one row with a NULL trigram.
+    """
+    held = bound(lower_ascii(text_or_empty(text)),
+                 lambda low: F.filter(F.array(*map(F.lit, trigrams)), lambda gram: F.contains(low, gram)))
+    return docs.select(id_col, F.explode_outer(held).alias("trigram"))
 
 
 def candidates(postings: DataFrame, rules: tuple[Rule, ...], id_col: str = "doc_id") -> DataFrame:
@@ -188,8 +191,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and positions of the secrets in every document."""
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
     found = find_secrets(docs).select("doc_id", "secrets")
-    counts = [F.size(F.filter("secrets", lambda s, kind=rule.kind: s["kind"] == kind)).cast("long")
-              .alias(f"n_{rule.kind}") for rule in BASE_RULES]
+    ranks = F.transform("secrets", lambda s: s["rank"])
+    counts = [(F.size("secrets") - F.size(F.array_remove(ranks, rank))).cast("long").alias(f"n_{rule.kind}")
+              for rank, rule in enumerate(BASE_RULES)]
     base = F.filter("secrets", lambda s: s["rank"] < len(BASE_RULES))
     return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"),
                         written(F.col("secrets")).alias("spans"))
