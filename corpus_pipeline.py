@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendline.llm import decontaminate, mixture, quality
+from trendline.llm import decontaminate, mixture, overlap, quality, records
 from trendline.sources.tables import cut_lineage, table_path
 
 
@@ -17,6 +17,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
 
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The document with the smallest id of each group of near duplicates."""
+    groups = overlap.near_duplicates(docs.select(F.col("doc_id").alias("id"), "text"))
+    copies = groups.filter(F.col("id") != F.col("component")).select(F.col("id").alias("doc_id"))
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+
+
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark passage."""
     return decontaminate.decontaminate(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
@@ -28,10 +35,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.join(chosen, "doc_id", "left_semi").select(*docs.columns)
 
 
+def write_token_records(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents as token records: start, length and checksum of each."""
+    return records.written_records(spark, docs)
+
+
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("quality rules", keep_good_documents),
+    ("near duplicates", keep_one_of_each_group),
     ("benchmark decontamination", drop_benchmark_passages),
     ("source mixture", mix_sources),
+    ("token records", write_token_records),
 ]
 
 

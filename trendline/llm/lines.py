@@ -133,9 +133,13 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text: str = "text", mi
     # At most two edges a partition, so this side is always small.
     dropped = found.filter(F.col("key").isNull()).select("doc_id", "line").union(
         open_lines.join(F.broadcast(edges), "key").filter(F.col("doc_id") != F.col("_holder")).select("doc_id", "line"))
+    return bitmaps_of(dropped).withColumnRenamed("doc_id", id_col)
+
+
+def bitmaps_of(dropped: DataFrame) -> DataFrame:
+    """``doc_id`` and its ``keep`` bitmap from the dropped lines (``doc_id``, ``line``)."""
     pack = F.udf(_pack, "binary", useArrow=True)
-    return dropped.groupBy("doc_id").agg(F.collect_list("line").alias("_lines")).select(
-        F.col("doc_id").alias(id_col), pack("_lines").alias("keep"))
+    return dropped.groupBy("doc_id").agg(F.collect_list("line").alias("_lines")).select("doc_id", pack("_lines").alias("keep"))
 
 
 def without_copies(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
