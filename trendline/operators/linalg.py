@@ -56,8 +56,8 @@ def make_solver(p: int):
         cov = np.where(ok[:, None, None], cov, 0.0)
         cxy = np.where(ok[:, None], cxy, 0.0)
         var = np.diagonal(cov, axis1=1, axis2=2)
-        scale_ref = np.maximum(np.abs(var).max(axis=1, keepdims=True), 1e-300)
-        active = var > 1e-13 * scale_ref
+        # ``covar_pop`` moves its mean by exact zeros on a constant feature, so its variance is exactly 0.
+        active = var > 0
         s = np.where(active, np.sqrt(np.where(active, var, 1.0)), 1.0)
         R = cov / (s[:, :, None] * s[:, None, :])
         both = active[:, :, None] & active[:, None, :]
@@ -69,7 +69,7 @@ def make_solver(p: int):
         lam = np.where(nn > 0, alpha / np.where(nn > 0, nn, 1.0), 0.0)
         A = R + (lam[:, None] * d)[:, :, None] * eye
         w, V = np.linalg.eigh(A)
-        tol = 1e-10 * np.maximum(w.max(axis=1, keepdims=True), 1e-300)
+        tol = 1e-14 * np.maximum(w.max(axis=1, keepdims=True), 1e-300)
         null = w <= tol
         inv_w = np.where(null, 0.0, 1.0 / np.where(null, 1.0, w))
         beta = np.einsum("bij,bj,bkj,bk->bi", V, inv_w, V, r)
