@@ -11,6 +11,7 @@ task leaves a stray file at most.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import struct
@@ -29,7 +30,7 @@ TOKENIZER = "byte_bpe_50k.json"
 HEAD, SUM = "<QI", "<I"
 FRAME_BYTES = struct.calcsize(HEAD) + struct.calcsize(SUM)
 #: Chunks kept in a worker's memory, and the longest chunk that is kept.
-CACHED, CACHED_CHARS = 300_000, 40
+CACHED, CACHED_CHARS = 1_000_000, 40
 FLUSH = 4 << 20
 
 
@@ -77,6 +78,12 @@ class Encoder:
         return b"".join(out)
 
 
+@functools.cache
+def encoder_for(tokenizer_json: str, width: int) -> Encoder:
+    """One encoder for all tasks of a worker, so that known words stay known."""
+    return Encoder(tokenizer_json, width)
+
+
 def _filesystem(path: str):
     from pyarrow import fs
 
@@ -102,7 +109,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, id_col: str
     def write(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        encoder, end = Encoder(tokenizer, width), end_id.to_bytes(width, "little")
+        encoder, end = encoder_for(tokenizer, width), end_id.to_bytes(width, "little")
         system, root = _filesystem(folder)
         system.create_dir(root, recursive=True)
         name, stream, offset = f"{uuid.uuid4().hex}.records", None, 0
