@@ -154,7 +154,8 @@ def without_copies(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id",
 
     marks = bitmaps.select(F.col(id_col).alias("_id"), F.col("keep").alias("_keep"))
     names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    joined = docs.join(marks, F.col(id_col) == F.col("_id"), "left").withColumn("_new", applied(text_or_empty(text), "_keep"))
+    # The bitmaps grow with the corpus, so they are never broadcast, and the texts are not sorted.
+    joined = docs.join(marks.hint("shuffle_hash"), F.col(id_col) == F.col("_id"), "left").withColumn("_new", applied(text_or_empty(text), "_keep"))
     return joined.select(*[F.col("_new.text").alias(c) if c == text else F.col(c) for c in names], "_new.n_lines", "_new.n_dropped")
 
 
