@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from trendline.sources.tables import cut_lineage
 
 
-def _summary(edges: DataFrame) -> tuple:
-    # Order-free sums, so an equal summary means an equal edge list.
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every ``a`` has one edge and no ``b`` is an ``a`` itself."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("n"), F.lit(0).alias("centre")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    ends = ends.groupBy("id").agg((F.sum("n") + F.max("centre")).alias("n"))
+    return (ends.agg(F.max("n")).first()[0] or 0) <= 1
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -22,9 +25,7 @@ def components(edges: DataFrame) -> DataFrame:
     """
     pairs = edges.filter(F.col("a") != F.col("b"))
     state = cut_lineage(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while (now := _summary(state)) != before:
-        before = now
+    while not _only_stars(state):
         both = state.union(state.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("u"), F.least("a", "m").alias("m"))
         larger = (both.filter(F.col("b") > F.col("a")).join(least, F.col("a") == F.col("u"))
