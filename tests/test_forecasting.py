@@ -93,6 +93,21 @@ def test_constant_series_gives_nulls(spark):
     assert all(r.improvement is None for r in s)
 
 
+@pytest.mark.parametrize("value", [0.1, 1234.57])
+def test_constant_fractions_have_no_autocorrelation(spark, value):
+    train = spark.createDataFrame([("S", i, value) for i in range(1, 31)], "game_name string, row_no int, avg_players double")
+    arrays = diag.correlogram_arrays(train)
+    assert {r.acf for r in diag.autocorrelation(arrays).collect()} == {None}
+    assert {r.pacf for r in diag.partial_autocorrelation(arrays).collect()} == {None}
+
+
+def test_no_specifications_give_no_folds(spark):
+    features = feat.feature_table(linear_series(spark, range(1, 40)))
+    some, none = bt.backtest_folds(features, [bt.SEASONAL_24]), bt.backtest_folds(features, [])
+    assert none.count() == 0 and none.dtypes == some.dtypes
+    assert bt.backtest_summary(none, []).count() == 0
+
+
 def _series(rows, cols):
     out = {}
     for r in rows:

@@ -55,6 +55,25 @@ def test_load_job_writes_tables_and_views(spark, odd_dir):
     assert spark.sql("SELECT count(*) FROM latest_player_data").collect()[0][0] > 0
 
 
+def test_load_job_accepts_an_empty_history(spark, odd_dir):
+    out = tempfile.mkdtemp(prefix="load-empty-")
+    empty = read_table(spark, odd_dir, "history_exports").limit(0)
+    loaded = history.load_tables(history.Panel(spark, odd_dir, exports=empty), out)
+    summary = history.loading.database_summary(loaded["games"], loaded["player_history"]).first()
+    assert tuple(summary) == (0, 0, None, None)
+
+
+def test_harvest_rerun_drops_rows_of_pages_that_fail_now(spark, odd_dir):
+    from dataclasses import replace
+
+    from trendline.plans import harvesting
+    out = tempfile.mkdtemp(prefix="rerun-")
+    crawl = harvesting.Crawl.load(spark, odd_dir)
+    assert harvesting.run_harvest(crawl, out).count() > 0
+    failing = replace(crawl, pages=crawl.pages.withColumn("status", F.lit(500)))
+    assert harvesting.run_harvest(failing, out).count() == 0
+
+
 def test_refresh_job_is_repeatable(spark, odd_dir):
     from trendline.plans import harvesting
     out = tempfile.mkdtemp(prefix="refresh-")

@@ -22,7 +22,6 @@ from trendline.operators import linalg, models
 
 KEY = "game_name"
 TARGET = "avg_players"
-MAX_SPECS = 1000
 
 # Functions and classes of this module travel to executors by value, so the
 # default estimator works without installing the package on the cluster.
@@ -50,18 +49,17 @@ def specs_from_table(specs: DataFrame) -> list[BacktestSpec]:
     The table is configuration of fixed, small size; the window lengths must
     be known when the plan is built, because row frames take literal bounds.
     """
-    rows = specs.limit(MAX_SPECS + 1).collect()
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"more than {MAX_SPECS} model specifications")
     return [BacktestSpec(r.spec_id, r.model_name, tuple(r.features), r.window, float(r.alpha),
-                         bool(r.standardize), int(r.min_rows)) for r in rows]
+                         bool(r.standardize), int(r.min_rows)) for r in specs.collect()]
 
 
 def backtest_folds(features: DataFrame, specs: list[BacktestSpec], key: str = KEY,
                    target: str = TARGET) -> DataFrame:
-    """Fold rows for every spec: spec_id, key, row_no, date, y, pred, naive."""
+    """Fold rows for every spec: spec_id, key, row_no, date, y, pred, naive; no rows without specs."""
     if not specs:
-        raise ValueError("no backtest specifications")
+        return features.filter(F.lit(False)).select(
+            F.lit(0).alias("spec_id"), key, "row_no", "date", F.col(target).alias("y"),
+            F.lit(None).cast("double").alias("pred"), F.col("lag1").alias("naive"))
     p_max = max(len(s.features) for s in specs)
     combos = sorted({(s.window, s.features) for s in specs})
     combo_id = {c: i for i, c in enumerate(combos)}
@@ -112,8 +110,7 @@ def backtest_summary(folds: DataFrame, specs: list[BacktestSpec], key: str = KEY
                       T.StructField("window", T.IntegerType())]))
     improvement = F.when(F.col("naive_mae") != 0,
                          F.lit(100.0) * (F.col("naive_mae") - F.col("mae")) / F.col("naive_mae"))
-    # The spec table has at most MAX_SPECS rows, so broadcasting it is bounded.
-    return agg.join(F.broadcast(spec_rows), "spec_id", "inner").select(
+    return agg.join(spec_rows, "spec_id", "inner").select(
         "spec_id", "model_name", "window", key, "folds", "mae", "rmse", "mape",
         "naive_mae", "naive_rmse", "naive_mape", improvement.alias("improvement"))
 

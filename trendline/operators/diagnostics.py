@@ -27,14 +27,16 @@ def acf_arrays(train: DataFrame, max_lag: int = MAX_LAG, key: str = KEY, target:
     and one denominator for every lag. ``r`` is NULL for a constant series.
     """
     order = Window.partitionBy(key).orderBy("row_no")
-    centred = train.select(key, "row_no",
+    centred = train.select(key, "row_no", target,
                            (F.col(target) - F.avg(target).over(Window.partitionBy(key))).alias("d"))
-    products = centred.select(key, *[(F.col("d") * F.lead("d", k).over(order)).alias(f"p{k}")
+    products = centred.select(key, target, *[(F.col("d") * F.lead("d", k).over(order)).alias(f"p{k}")
                                      for k in range(max_lag + 1)])
     sums = products.groupBy(key).agg(F.count(F.lit(1)).alias("n"),
+                                     (F.min(target) < F.max(target)).alias("varies"),
                                      *[F.coalesce(F.sum(f"p{k}"), F.lit(0.0)).alias(f"s{k}")
                                        for k in range(max_lag + 1)])
-    r = F.when(F.col("s0") > 0, F.array(*[F.col(f"s{k}") / F.col("s0") for k in range(max_lag + 1)]))
+    # The mean of equal values can be off by a rounding error, so s0 alone doesn't tell.
+    r = F.when(F.col("varies") & (F.col("s0") > 0), F.array(*[F.col(f"s{k}") / F.col("s0") for k in range(max_lag + 1)]))
     return sums.select(key, "n", r.alias("r"))
 
 

@@ -283,11 +283,12 @@ JOIN feat e ON e.game_name = f.game_name AND e.row_no = f.row_no - 1
 """)
 AUTOCORRELATION_SQL = f"""
 WITH {CHAIN_SQL}, {FEATURES_CTE},
-dev AS (SELECT game_name, row_no, avg_players - avg(avg_players) OVER (PARTITION BY game_name) AS d
+dev AS (SELECT game_name, row_no, avg_players, avg_players - avg(avg_players) OVER (PARTITION BY game_name) AS d
         FROM split WHERE split = 'train')
 SELECT t.game_name, CAST(r.k AS INTEGER) AS lag,
-       CASE WHEN t.s0 > 0 THEN coalesce(p.sk, 0) / t.s0 END AS acf, t.n
-FROM (SELECT game_name, count(*) AS n, sum(d * d) AS s0 FROM dev GROUP BY game_name) t
+       CASE WHEN t.varies THEN coalesce(p.sk, 0) / t.s0 END AS acf, t.n
+FROM (SELECT game_name, count(*) AS n, sum(d * d) AS s0, min(avg_players) < max(avg_players) AS varies
+      FROM dev GROUP BY game_name) t
 CROSS JOIN range(0, 25) r(k)
 LEFT JOIN (SELECT a.game_name, b.row_no - a.row_no AS k, sum(a.d * b.d) AS sk
            FROM dev a JOIN dev b ON a.game_name = b.game_name AND b.row_no >= a.row_no

@@ -112,11 +112,12 @@ def load_tables(panel: Panel, out_dir: str) -> dict[str, DataFrame]:
     returned DataFrames read the written tables back.
     """
     spark = panel.spark
-    tables.overwrite_parquet(panel.games, f"{out_dir}/games")
-    tables.overwrite_parquet(panel.fact, f"{out_dir}/player_history", partition_by=["year"])
-    games = spark.read.parquet(f"{out_dir}/games")
-    fact = (spark.read.parquet(f"{out_dir}/player_history")
-            .withColumn("year", F.col("year").cast("int")).select(*loading.FACT_COLUMNS))
+    games, fact = panel.games, panel.fact
+    tables.overwrite_parquet(games, f"{out_dir}/games")
+    tables.overwrite_parquet(fact.hint("rebalance", "year"), f"{out_dir}/player_history", partition_by=["year"])
+    # With the schemas given, tables without any row can be read back too.
+    games = spark.read.schema(games.schema).parquet(f"{out_dir}/games")
+    fact = spark.read.schema(fact.schema).parquet(f"{out_dir}/player_history").select(*loading.FACT_COLUMNS)
     loading.publish_views(spark, games, fact)
     return {"games": games, "player_history": fact}
 

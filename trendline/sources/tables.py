@@ -3,7 +3,7 @@
 All readers take the folder that holds the tables as an argument and use the
 explicit schemas in :mod:`trendline.sources.schemas`, so Parquet column
 pruning and filter pushdown reach the scan. Writers always replace their
-target in full (or replace whole partitions), so a rerun never duplicates rows.
+target in full, so a rerun never duplicates rows and leaves no stale ones.
 """
 
 from __future__ import annotations
@@ -59,19 +59,6 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None =
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``; others stay untouched.
-
-    Rows are first clustered by the partition columns, so each partition is
-    written by one task as one file instead of one small file per task. Use it
-    for keys whose partitions are bounded in size, such as one crawl run.
-    """
-    (df.repartition(*partition_by).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by)
-       .parquet(path))
-
-
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over at least the cluster's parallelism when it arrives in fewer partitions.
 
