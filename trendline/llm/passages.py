@@ -6,6 +6,11 @@ hashed, form a sorted array of their own; it is merged with the array of every
 level to find strings seen before, and then becomes the newest level. Two levels
 of equal size merge into one of double size, so there are never more levels than
 the logarithm of the number of batches.
+
+Most strings occur once, and those never enter the index. Every 50-byte string
+is marked by the 24-byte piece in it that has the smallest hash; equal strings
+have equal marks, and neighbours mostly share theirs. Only strings whose mark
+occurs in several documents are indexed.
 """
 
 from __future__ import annotations
@@ -22,6 +27,7 @@ from trendline.llm.text import text_or_empty
 from trendline.sources.tables import cut_lineage, table_path
 
 LENGTH = 50
+MARK = 24
 BATCHES = 4
 
 
@@ -37,15 +43,47 @@ def suffix_hashes(data: bytes, length: int = LENGTH) -> np.ndarray:
     return hashes
 
 
-def _suffixes(batches: Iterator) -> Iterator:
+def marks(data: bytes, length: int = LENGTH) -> np.ndarray:
+    """For every position with ``length`` bytes, the smallest hash of a piece of ``MARK`` bytes in them."""
+    smallest, have, pieces = suffix_hashes(data, MARK), 1, length - MARK + 1
+    if len(smallest) < pieces:
+        return smallest[:0]
+    while have < pieces:
+        step = min(have, pieces - have)
+        smallest = np.minimum(smallest[:-step], smallest[step:])
+        have += step
+    return smallest
+
+
+def _rows(name: str, doc_id: int, hashes: np.ndarray) -> Iterator:
     import pyarrow as pa
 
+    for at in range(0, len(hashes), 1 << 16):
+        part = hashes[at:at + (1 << 16)].view(np.int64)
+        yield pa.record_batch([pa.array(part), pa.array(np.full(len(part), doc_id))], [name, "doc_id"])
+
+
+def _marks(batches: Iterator) -> Iterator:
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            hashes = np.unique(suffix_hashes(text.as_py().encode())).view(np.int64)
-            for at in range(0, len(hashes), 1 << 16):
-                part = hashes[at:at + (1 << 16)]
-                yield pa.record_batch([pa.array(part), pa.array(np.full(len(part), doc_id))], ["hash", "doc_id"])
+            if doc_id is not None:
+                yield from _rows("mark", doc_id, np.unique(marks(text.as_py().encode())))
+
+
+def _suffixes(batches: Iterator) -> Iterator:
+    for batch in batches:
+        for doc_id, text, shared in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
+            data = text.as_py().encode()
+            repeats = np.isin(marks(data).view(np.int64), shared.values.to_numpy())
+            yield from _rows("hash", doc_id, np.unique(suffix_hashes(data)[repeats]))
+
+
+def shared_marks(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``marks``, those of its marks that other documents have too."""
+    found = docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(_marks, "mark long, doc_id long")
+    several = (found.groupBy("mark").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"))
+               .filter(F.col("_first") < F.col("_last")).select("mark"))
+    return found.join(several, "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
 
 
 class SuffixIndex:
@@ -58,9 +96,10 @@ class SuffixIndex:
         """``doc_id`` and ``hash`` of the strings in ``docs`` that an earlier document holds.
 
         All ids (``doc_id``) must be larger than those added before. Equal
-        rows count as one document.
+        rows count as one document. Strings enter the index if their mark is
+        in the document's ``marks``.
         """
-        suffixes = cut_lineage(docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(
+        suffixes = cut_lineage(docs.select("doc_id", text_or_empty().alias("text"), "marks").mapInArrow(
             _suffixes, "hash long, doc_id long"))
         own = cut_lineage(suffixes.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")))
         repeated = own.filter(F.col("first") < F.col("last")).select("hash", "first")
@@ -113,17 +152,17 @@ def without_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     steps = [k / batches for k in range(1, batches)]
     limits = sorted(set(docs.agg(F.percentile_approx("doc_id", steps)).first()[0] or [])) if steps else []
-    index, seen = SuffixIndex(), None
+    index, seen, shared = SuffixIndex(), None, cut_lineage(shared_marks(docs))
     for low, high in zip([None, *limits], [*limits, None], strict=True):
         batch = docs
         if low is not None:
             batch = batch.filter(F.col("doc_id") > low)
         if high is not None:
             batch = batch.filter(F.col("doc_id") <= high)
-        found = index.add(batch)
+        found = index.add(batch.join(shared, "doc_id"))
         seen = found if seen is None else seen.union(found)
     by_doc = seen.groupBy("doc_id").agg(F.collect_set("hash").alias("seen"))
-    return docs.join(by_doc, "doc_id", "left").select("doc_id", "text", "seen").mapInArrow(
+    return docs.join(by_doc.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "seen").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
