@@ -29,6 +29,8 @@ END_ID = 2
 TOKENIZER = "byte_bpe_50k.json"
 HEAD, SUM = "<QI", "<I"
 FRAME_BYTES = struct.calcsize(HEAD) + struct.calcsize(SUM)
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
 #: Chunks kept in a worker's memory, and the longest chunk that is kept.
 CACHED, CACHED_CHARS = 1_000_000, 40
 FLUSH = 4 << 20
@@ -49,33 +51,50 @@ class Encoder:
     """
 
     def __init__(self, tokenizer_json: str, width: int):
+        import numpy as np
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.kind = "<u2" if width == 2 else "<u4"
+        self.kind, self.width = "<u2" if width == 2 else "<u4", width
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
         self.known: dict[str, bytes] = {}
 
-    def whole(self, text: str) -> bytes:
+    def ids(self, text: str):
         import numpy as np
 
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.kind).tobytes()
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=self.kind)
+
+    def learn(self, pieces: set[str]) -> None:
+        """Encode ``pieces``, each with a space before it; all plain words in one call."""
+        plain = [p for p in pieces if p and " " not in p and p == p.strip()]
+        for piece in pieces.difference(plain):
+            self.known[piece] = self.ids(" " + piece).tobytes()
+        if plain:
+            ids = self.ids(" " + " ".join(plain))
+            data, starts = ids.tobytes(), (self.after_space[ids].nonzero()[0] * self.width).tolist()
+            for piece, begin, end in zip(plain, starts, [*starts[1:], len(data)], strict=True):
+                self.known[piece] = data[begin:end]
 
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self.special):
-            return self.whole(text)
-        pieces = re.split(r"(?<=\S) ", text) if re.search(r"\s ", text) else text.split(" ")
-        known, out = self.known, [self.whole(pieces[0])]
-        for piece in pieces[1:]:
-            ids = known.get(piece)
-            if ids is None:
-                ids = self.whole(" " + piece)
-                if len(piece) <= CACHED_CHARS:
-                    if len(known) >= CACHED:
-                        known.clear()
-                    known[piece] = ids
-            out.append(ids)
-        return b"".join(out)
+            return self.ids(text).tobytes()
+        first, *pieces = re.split(r"(?<=\S) ", text) if re.search(r"\s ", text) else text.split(" ")
+        found = list(map(self.known.get, pieces))
+        new = {piece for piece, ids in zip(pieces, found, strict=True) if ids is None}
+        if new:
+            self.learn(new)
+            found = map(self.known.__getitem__, pieces)
+        out = self.ids(first).tobytes() + b"".join(found)
+        if len(self.known) > CACHED:
+            self.known.clear()
+        else:
+            for piece in new:
+                if len(piece) > CACHED_CHARS:
+                    del self.known[piece]
+        return out
 
 
 @functools.cache
