@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests import page_walker as ref
 from tests.oracle import canon
 from trendline.plans import harvesting as plans
-from trendline.sources.pages import decode_entities
+from trendline.sources.pages import classify, decode_entities, history_candidates, listing_anchors
 
 
 @pytest.fixture(scope="module")
@@ -89,7 +89,28 @@ def test_character_references_decode_like_html_unescape(spark):
     # references, invalid code points and stray ampersands.
     texts = ["plain", "Tom &amp; Jerry", "&amp;lt;", "&amp;#39;", "It&#39;s", "It&#x27;s", "caf&#233;",
              "&#x1F600;!", "&#X41;&#65;", "&#0;", "&#xD800;", "&#1114112;", "&#99999999999999999999;",
-             "a & b", "&unknown; &", "&lt;b&gt;", "&#0065;", "&nbsp;x", "&", "&#;", "&#x;", "", None]
+             "a & b", "&unknown; &", "Pok&eacute;mon", "&hearts;&NotEqualTilde;", "&lt;b&gt;", "&#0065;", "&nbsp;x", "&", "&#;", "&#x;", "", None]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = df.select("s", decode_entities(F.col("s")).alias("d")).collect()
     assert [(r.s, r.d) for r in got] == [(t, None if t is None else html.unescape(t)) for t in texts]
+
+
+def test_pages_in_other_writing_styles(spark):
+    # Made-up pages: every quoting style, look-alike attributes, comments, scripts and entities.
+    rows = "<tr><th>Month</th></tr><tr><td>May 2020</td><td>1,5</td><td>-</td><td>-</td><td>9&nbsp;</td></tr>"
+    listing = """<!-- <table id="top-games"><a href="/app/1">old</a></table> --><table data-id="top-games"></table>
+        <TABLE class=x id=%s><tr><td><a data-href="/app/9" href='/app/2'>Pok&eacute;mon</a></td>
+        <td><a class=y href=/app/3>Three</a><!-- <a href="/app/4">Four</a> --></td></tr></TABLE>"""
+    listings = [listing % quoted for quoted in ("top-games", "'top-games'", '"top-games"')]
+    games = [f"<script>var t = '<table class=\"common-table\"><tr></tr></table>';</script><table class={c}>{rows}</table>"
+             for c in ("common-table", "'a common-table'", '"common-table b"', "uncommon-table")]
+    pages = [(i, 1, "https://site.example/top", 200, h) for i, h in enumerate(listings)]
+    pages += [(i, 1, "https://site.example/app/7", 200, h) for i, h in enumerate(games, 10)]
+    classified = classify(spark.createDataFrame(pages, "page_id long, run_id long, url string, status int, html string")
+                          .withColumn("fetched_at", F.current_timestamp()))
+    links = listing_anchors(classified).select("page_id", "href", "text", "appid").collect()
+    assert bag(links) == bag([(i, *a) for i, h in enumerate(listings) for a in ref.listing_anchors(h)])
+    assert len(links) == 6
+    found = history_candidates(classified).select("page_id", "row_no", "cells", "avg_players", "peak_players", "reason")
+    assert bag(found.collect()) == bag([(i, *r) for i, h in enumerate(games, 10) for r in ref.history_rows(h)])
+    assert found.count() == 3
