@@ -84,3 +84,21 @@ def test_refresh_job_is_repeatable(spark, odd_dir):
     from trendline.operators import cleaning
     again = cleaning.trim_leading_noise(trimmed.drop("date"), 500.0, 2)
     assert same(trimmed.select(*cleaning.TRIMMED_COLUMNS), again)
+
+
+def test_raw_and_trimmed_csv_files_load_alike(spark, sf_small):
+    out = tempfile.mkdtemp(prefix="csv-load-")
+    panel = history.Panel(spark, sf_small)
+    tables.write_csv(panel.current.select(*schemas.RAW_COLUMNS), f"{out}/raw.csv")
+    tables.write_csv(panel.trimmed.select(*schemas.RAW_COLUMNS), f"{out}/trimmed.csv")
+    raw = history.load_csv(spark, f"{out}/raw.csv", f"{out}/a")
+    assert same(raw["player_history"], panel.fact) and same(raw["games"], panel.games)
+    trimmed = history.load_csv(spark, f"{out}/trimmed.csv", f"{out}/b")
+    assert same(trimmed["player_history"], panel.fact) and same(trimmed["games"], panel.games)
+
+
+def test_trends_of_chosen_games(spark, sf_small):
+    every = history.chart_game_trends(spark, sf_small)
+    names = [r.game_name for r in every.select("game_name").distinct().orderBy("game_name").limit(2).collect()]
+    chosen = history.chart_game_trends(spark, sf_small, games=names)
+    assert same(chosen, every.where(F.col("game_name").isin(names))) and chosen.count()

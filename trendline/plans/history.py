@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trendline.operators import cleaning, loading
 from trendline.operators import exports as export_ops
 from trendline.sources import tables
+from trendline.sources.schemas import HISTORY_COLUMNS
 from trendline.sources.tables import read_table
 
 AS_OF = dt.date(2027, 1, 1)
@@ -95,9 +96,10 @@ def before_after_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.before_after_preview(Panel(spark, data_dir).flags)
 
 
-def chart_game_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dated average and peak series per game with coverage captions."""
-    return cleaning.chart_game_trends(Panel(spark, data_dir).trimmed)
+def chart_game_trends(spark: SparkSession, data_dir: str, games: list[str] | None = None) -> DataFrame:
+    """Dated average and peak series per game with coverage captions; of all games, or of those named."""
+    trimmed = Panel(spark, data_dir).trimmed
+    return cleaning.chart_game_trends(trimmed if games is None else trimmed.where(F.col("game_name").isin(games)))
 
 
 def games_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +130,17 @@ def load_history_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_tables(Panel(spark, data_dir), out)["player_history"]
 
 
+def load_csv(spark: SparkSession, csv_path: str, out_dir: str) -> dict[str, DataFrame]:
+    """The load job over history CSV files, raw or already trimmed.
+
+    Of several rows for one game and month, the one in the newest file wins.
+    Trimming leaves a trimmed series as it is, so both kinds give the same tables.
+    """
+    rows = tables.read_csv(spark, csv_path).select(
+        "*", F.lit(0).cast("long").alias("run_id"), F.col("_metadata.file_modification_time").alias("fetched_at"))
+    return load_tables(Panel(spark, "", exports=rows.select(*HISTORY_COLUMNS)), out_dir)
+
+
 def history_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact joined to the dimension by appid."""
     return Panel(spark, data_dir).named
