@@ -7,6 +7,7 @@ harvest rules row by row; the tests compare its output with the Spark jobs.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 DECIMAL = re.compile(r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)")
@@ -121,13 +122,14 @@ def harvest(pages, runs):
     """All harvest outputs from lists of page and run tuples."""
     limits = {r["run_id"]: r["game_limit"] for r in runs}
     links, rows, rejects, failed = [], [], [], []
-    good_games = set()
+    good_games, counts = set(), Counter()
     for pg in pages:
         ok = pg["status"] == 200 and pg["html"] is not None
         kind, page_no, appid = kind_of(pg["url"])
         if not ok:
             failed.append((pg["page_id"], pg["run_id"], pg["url"], pg["status"], pg["fetched_at"]))
             continue
+        counts[pg["run_id"], kind] += 1
         if kind == "listing":
             for rank, (href, text, aid) in enumerate(listing_anchors(pg["html"]), start=1):
                 if aid is None:
@@ -139,6 +141,7 @@ def harvest(pages, runs):
             for row_no, cells, avg, peak, reason in history_rows(pg["html"]):
                 if reason:
                     rejects.append((pg["page_id"], "history_row", row_no, reason, tuple(cells)))
+                    counts[pg["run_id"], "rejected"] += 1
                 else:
                     rows.append((pg["page_id"], pg["run_id"], appid, row_no, cells[0], avg, peak, pg["fetched_at"]))
     entries = []
@@ -157,4 +160,4 @@ def harvest(pages, runs):
             if r_run == run_id and r_app == aid:
                 out.append((run_id, lp, rank, page_id, row_no, aid, name, month, avg, peak, fetched))
     return {"links": links, "rows": rows, "rejects": rejects, "failed": failed, "entries": entries,
-            "harvest": out, "good_games": good_games}
+            "harvest": out, "good_games": good_games, "counts": counts}

@@ -60,6 +60,10 @@ def test_crawl_health(spark, odd_dir, walked):
         assert g.history_rows == sum(h[0] == rid for h in r["harvest"])
         assert g.failed_pages == sum(f[1] == rid for f in r["failed"])
         assert g.stopped == (run["finished_at"] is None)
+        assert g.listing_pages == r["counts"][rid, "listing"]
+        assert g.game_pages == r["counts"][rid, "game"]
+        assert g.rejected_rows == r["counts"][rid, "rejected"]
+    assert all(sum(getattr(g, c) for g in got.values()) for c in ("listing_pages", "game_pages", "rejected_rows"))
 
 
 def test_resume_stopped_runs(spark, odd_dir, walked):
