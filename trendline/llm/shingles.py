@@ -20,7 +20,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of each word between ASCII white space; A to Z count as a to z."""
     space = (data == 32) | ((data >= 9) & (data <= 13))
     edge = np.flatnonzero(np.diff(np.concatenate(([True], space, [True])).astype(np.int8)))
@@ -49,7 +49,7 @@ def shingle_sets(texts: list[str]) -> Iterator[np.ndarray]:
             size += len(block[-1])
             at += 1
         data = np.frombuffer(b"\n".join(block), np.uint8)
-        starts, words = _word_hashes(data)
+        starts, words = word_hashes(data)
         limits = np.cumsum([len(b) + 1 for b in block])
         ends = np.searchsorted(starts, limits)
         factors = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
