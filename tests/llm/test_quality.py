@@ -51,6 +51,14 @@ def test_thresholds_follow_the_source(spark):
     assert [i for i, kept in got.items() if not kept] == [99]
 
 
+def test_junk_does_not_raise_the_fence_of_its_source(spark):
+    """Two fifths of the source are symbols, made up for the test."""
+    plain, junk = " ".join(f"word{i}" for i in range(30)), " ".join(f"#w{i}|" for i in range(30))
+    rows = [(i, f"{junk if i % 5 < 2 else plain} {i}", "en", "mixed") for i in range(100)]
+    got = quality.judge(spark.createDataFrame(rows, SCHEMA), min_group=50).collect()
+    assert {r.doc_id for r in got if not r.kept} == {i for i in range(100) if i % 5 < 2}
+
+
 def test_empty_table_and_clashing_columns(spark):
     assert quality.judge(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(1, "a b", "en", "s", 7, "x")]

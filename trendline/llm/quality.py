@@ -26,7 +26,8 @@ MAX_REPEAT_PERCENT = 30
 #: Each rate and the smallest distance of its fence from the median. A group of
 #: nearly uniform documents would otherwise reject every small departure.
 RATES = {"word_length": 3.0, "symbol_rate": 0.1, "dup_line_rate": 0.35, "repeat_rate": 0.3}
-#: The fence lies this many times the spread from median to 90th percentile above the median.
+#: The fence lies this many times the spread from 10th percentile to median above the median. The
+#: lower half sets it, so junk raises no fence while it is less than half of a group.
 FENCE = 4.0
 #: Groups with fewer documents use the thresholds of the next wider group.
 MIN_GROUP = 100
@@ -99,7 +100,7 @@ def thresholds(rated: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     fences, which reject nothing, when the corpus has none either.
     """
     sound = F.when(~base_failed(), F.lit(1))
-    sketches = [F.percentile_approx(F.when(sound == 1, F.col(r)), [0.5, 0.9], 1000).alias(r) for r in RATES]
+    sketches = [F.percentile_approx(F.when(sound == 1, F.col(r)), [0.5, 0.1], 1000).alias(r) for r in RATES]
     by_group = rated.groupBy("lang", "source").agg(F.count(sound).alias("n"), *sketches)
     by_lang = rated.groupBy("lang").agg(F.count(sound).alias("n"), *sketches)
     whole = rated.agg(*sketches)
@@ -108,7 +109,7 @@ def thresholds(rated: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
         usable = F.lit(True) if not keys else F.col("n") >= least
         return group.select(
             *[F.col(k).alias(f"{prefix}_{k}") for k in keys],
-            *[F.when(usable, F.col(r)[0] + F.greatest(FENCE * (F.col(r)[1] - F.col(r)[0]), F.lit(slack)))
+            *[F.when(usable, F.col(r)[0] + F.greatest(FENCE * (F.col(r)[0] - F.col(r)[1]), F.lit(slack)))
               .alias(f"{prefix}_{r}") for r, slack in RATES.items()])
 
     found = fences(by_group, "own", ["lang", "source"], min_group).crossJoin(fences(whole, "all", [], 0))
