@@ -59,6 +59,17 @@ def test_junk_does_not_raise_the_fence_of_its_source(spark):
     assert {r.doc_id for r in got if not r.kept} == {i for i in range(100) if i % 5 < 2}
 
 
+def test_every_fence_can_reject(spark):
+    """Each text passes the fixed rules and breaks one fence."""
+    plain = " ".join(f"word{i}" for i in range(30))
+    odd = {"word_length": " ".join(f"{'long' * 5}{i}" for i in range(30)), "symbol_rate": f"{plain} {'# ' * 6}",
+           "dup_line_rate": "\n".join(f"word{i}\nyes" for i in range(30))}
+    assert set(odd) == set(quality.RATES)
+    rows = [(i, f"{plain} {i}", "en", "s") for i in range(60)] + [(100 + i, t, "en", "s") for i, t in enumerate(odd.values())]
+    got = quality.judge(spark.createDataFrame(rows, SCHEMA), min_group=50).collect()
+    assert {r.doc_id for r in got if not r.kept} == {100, 101, 102} and not any(r.base_failed for r in got)
+
+
 def test_empty_table_and_clashing_columns(spark):
     assert quality.judge(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(1, "a b", "en", "s", 7, "x")]

@@ -1,8 +1,8 @@
 """Quality rules whose thresholds follow each language and source.
 
-Fixed cutoffs fit one kind of text and reject another. Here every rate gets an
-upper fence from the quantiles of the documents it is compared with: those of
-the same language and source, or of the language, or of the whole corpus when
+Fixed cutoffs fit one kind of text and reject another. Here word lengths, symbols
+and repeated lines get upper fences from the quantiles of comparable documents:
+those of the same language and source, or of the language, or of the whole corpus when
 the narrower group is small. Quantiles come from mergeable sketches, so each
 task sends one small sketch per group and a source that holds a third of all
 documents costs no more than any other.
@@ -25,7 +25,8 @@ MAX_REPEAT_PERCENT = 30
 
 #: Each rate and the smallest distance of its fence from the median. A group of
 #: nearly uniform documents would otherwise reject every small departure.
-RATES = {"word_length": 3.0, "symbol_rate": 0.1, "dup_line_rate": 0.35, "repeat_rate": 0.3}
+#: Repeated runs have a fixed limit for all texts (``MAX_REPEAT_PERCENT``) and no fence.
+RATES = {"word_length": 3.0, "symbol_rate": 0.1, "dup_line_rate": 0.35}
 #: The fence lies this many times the spread from 10th percentile to median above the median. The
 #: lower half sets it, so junk raises no fence while it is less than half of a group.
 FENCE = 4.0
@@ -77,7 +78,7 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def with_rates(measured: DataFrame) -> DataFrame:
-    """Add the compared rates; all are 0 for a text without words."""
+    """Add the rates; all are 0 for a text without words."""
     def rate(part: str, whole: str) -> Column:
         return F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0)).cast("double")
 
