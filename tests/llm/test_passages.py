@@ -5,7 +5,7 @@ from hashlib import sha256
 
 import pytest
 
-from trendline.llm.passages import deduplicated_passages, without_repeats
+from trendline.llm.passages import SuffixIndex, covered, deduplicated_passages, without_repeats
 
 
 def expected(rows):
@@ -34,6 +34,21 @@ def test_matches_a_plain_search(spark, batches):
     assert without_repeats(docs.limit(0), batches).count() == 0
 
 
+def test_batches_that_arrive_later(spark):
+    """Passages that one document had alone are found once a later batch repeats them."""
+    rng = random.Random(6)
+    passages = ["".join(rng.choice("abcdefgh ") for _ in range(120)) for _ in range(4)]
+    holders = [[0, 1], [1, 2], [0, 3], [2, 3]]
+    rows = [(i, "".join(rng.choice("xyz") for _ in range(90)) + "-".join(passages[k] for k in held))
+            for i, held in enumerate(holders)]
+    index, got = SuffixIndex(), {}
+    for row in rows:
+        found = index.add(spark.createDataFrame([row], "doc_id long, text string")).collect()
+        got[row[0]] = int(covered(row[1].encode(), [r.hash for r in found]).sum())
+    assert got == {i: gone for i, (_, gone, _, _) in expected(rows).items()}
+    assert min(list(got.values())[1:]) >= 120
+
+
 def test_stored_documents(spark, odd_dir):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()]
     assert {r[0]: tuple(r)[1:] for r in deduplicated_passages(spark, odd_dir).collect()} == expected(rows)

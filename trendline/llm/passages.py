@@ -10,12 +10,14 @@ the logarithm of the number of batches.
 Most strings occur once, and those never enter the index. Every 50-byte string
 is marked by the 24-byte piece in it that has the smallest hash; equal strings
 have equal marks, and neighbours mostly share theirs. Only strings whose mark
-occurs in several documents are indexed.
+occurs in several documents are indexed. Once a later batch has a mark that a
+single document had until then, that document's strings are indexed as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import sha256
 
 import numpy as np
@@ -91,14 +93,43 @@ class SuffixIndex:
 
     def __init__(self) -> None:
         self.levels: list[tuple[int, DataFrame]] = []
+        self.held: list[tuple[DataFrame, DataFrame]] = []
+
+    def _take_in(self, newest: DataFrame) -> None:
+        rank = 0
+        while self.levels and self.levels[-1][0] == rank:
+            newest = cut_lineage(self.levels.pop()[1].union(newest).distinct())
+            rank += 1
+        self.levels.append((rank, newest))
+
+    def _marked(self, docs: DataFrame) -> DataFrame:
+        """``docs`` with ``marks``, after the strings of older documents that now share a mark were indexed."""
+        docs = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+        found = cut_lineage(docs.mapInArrow(_marks, "mark long, doc_id long"))
+        first, last = F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")
+        shared = found.groupBy("mark").agg(first, last).filter(F.col("_first") < F.col("_last")).select("mark")
+        if self.held:
+            texts, marks = (reduce(DataFrame.union, tables) for tables in zip(*self.held, strict=True))
+            again = cut_lineage(marks.join(found, "mark", "left_semi").groupBy("mark").agg(first, last))
+            # A mark that several older documents have was indexed when the second of them came.
+            late = again.filter(F.col("_first") == F.col("_last")).groupBy(F.col("_first").alias("doc_id")).agg(
+                F.collect_set("mark").alias("marks"))
+            self._take_in(cut_lineage(texts.join(late, "doc_id").select("doc_id", "text", "marks").mapInArrow(
+                _suffixes, "hash long, doc_id long").select("hash").distinct()))
+            shared = shared.union(again.select("mark")).distinct()
+        self.held.append((docs, found))
+        return docs.join(found.join(shared, "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks")), "doc_id")
 
     def add(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``hash`` of the strings in ``docs`` that an earlier document holds.
 
         All ids (``doc_id``) must be larger than those added before. Equal
-        rows count as one document. Strings enter the index if their mark is
-        in the document's ``marks``.
+        rows count as one document. The index reads ``docs`` again when later
+        batches come. If all documents are known beforehand, every batch can
+        bring its ``marks`` from :func:`shared_marks` instead.
         """
+        if "marks" not in docs.columns:
+            docs = self._marked(docs)
         suffixes = cut_lineage(docs.select("doc_id", text_or_empty().alias("text"), "marks").mapInArrow(
             _suffixes, "hash long, doc_id long"))
         own = cut_lineage(suffixes.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")))
@@ -107,11 +138,7 @@ class SuffixIndex:
         for _, level in self.levels:
             seen = seen.union(suffixes.join(level, "hash", "left_semi").select("doc_id", "hash"))
         seen = cut_lineage(seen)
-        rank, newest = 0, own.select("hash")
-        while self.levels and self.levels[-1][0] == rank:
-            newest = cut_lineage(self.levels.pop()[1].union(newest).distinct())
-            rank += 1
-        self.levels.append((rank, newest))
+        self._take_in(own.select("hash"))
         return seen
 
 
