@@ -114,3 +114,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = new_work_dir(spark, "stage")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def bucketed(df: DataFrame, column: str, buckets: int) -> DataFrame:
+    """Like :func:`cut_lineage`, but dealt out by ``column``, so that a join on it need not shuffle the rows again.
+
+    The name in the catalog only serves to write the buckets and is dropped at
+    once; the files stay in the shared folder.
+    """
+    spark = df.sparkSession
+    name = f"stage_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, column).option("path", new_work_dir(spark, "stage")).saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
