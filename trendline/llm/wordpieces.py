@@ -15,6 +15,7 @@ Only words, ids and compressed numbers are shuffled, never the texts.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import uuid
@@ -27,27 +28,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendline.llm.text import text_or_empty
-from trendline.sources.tables import cut_lineage, table_path
+from trendline.sources.tables import bucketed, table_path
 
 TOKENIZER = "word_bpe_49k.json"
 #: A block ends with the text that brings it to this many bytes, which bounds the memory of a task.
 BLOCK_BYTES = 16 << 20
-#: Rows that are decoded together.
+#: Texts whose ids are put in place or decoded together.
 SLICE = 500
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Small integers, compressed: their low halves, then their high halves."""
+    """Mostly small integers, compressed: all lowest bytes first, all highest last."""
     import zstandard
 
-    halves = np.ascontiguousarray(numbers, "<u4").view("<u2").reshape(-1, 2)
-    return zstandard.compress(halves.T.tobytes(), 3)
+    return zstandard.compress(np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
     import zstandard
 
-    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), "<u2").reshape(2, -1).T).view("<u4").ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
 def _in_blocks(column) -> Iterator[slice]:
@@ -64,76 +64,106 @@ def _in_blocks(column) -> Iterator[slice]:
 
 
 def _split(shares: int):
-    """Blocks of texts: ids, words in each text, which word stands where, and the distinct words by share."""
+    """Blocks of texts: ids, words in each text, which word stands where, and the distinct words by share.
+
+    The word of rank ``r`` in share ``s`` has the number ``r * shares + s``.
+    Frequent words rank first, so most numbers are small.
+    """
     def split(batches: Iterator) -> Iterator:
         import pyarrow as pa
         import pyarrow.compute as pc
+        import zstandard
 
         for batch in batches:
             for part in _in_blocks(batch.column(1)):
                 ids, texts = (batch.column(k)[part] for k in (0, 1))
                 found = pc.ascii_split_whitespace(texts)
                 coded = found.flatten().dictionary_encode()
-                words = [word.encode() for word in coded.dictionary.to_pylist()]
+                places, words = coded.indices.to_numpy(), [word.encode() for word in coded.dictionary.to_pylist()]
                 share = np.fromiter((crc32(word) % shares for word in words), np.int64, len(words))
-                order = np.lexsort((np.arange(len(words)), share))
-                rank = np.empty(len(words), np.uint32)
-                rank[order] = np.arange(len(words), dtype=np.uint32)
-                used, begin = np.unique(share[order], return_index=True)
-                bounds = [*begin.tolist(), len(words)]
+                order = np.lexsort((-np.bincount(places, minlength=len(words)), share))
+                used, begin, sizes = np.unique(share[order], return_index=True, return_counts=True)
+                numbers = np.empty(len(words), np.int64)
+                numbers[order] = (np.arange(len(words)) - np.repeat(begin, sizes)) * shares + share[order]
+                vocabulary = [{"share": s, "words": zstandard.compress(b" ".join(words[k] for k in order[a:a + n]))}
+                              for s, a, n in zip(used.tolist(), begin.tolist(), sizes.tolist(), strict=True)]
                 yield pa.record_batch([
                     pa.array([uuid.uuid4().hex]), pa.array([ids.to_pylist()], pa.list_(pa.int64())),
                     pa.array([_packed(pc.list_value_length(found).to_numpy())], pa.binary()),
-                    pa.array([_packed(rank[coded.indices.to_numpy()])], pa.binary()),
-                    pa.array([[{"share": s, "words": b" ".join(words[k] for k in order[a:b])}
-                               for s, a, b in zip(used.tolist(), bounds, bounds[1:], strict=False)]],
-                             pa.list_(pa.struct([("share", pa.int32()), ("words", pa.binary())])))],
+                    pa.array([_packed(numbers[places])], pa.binary()),
+                    pa.array([vocabulary], pa.list_(pa.struct([("share", pa.int32()), ("words", pa.binary())])))],
                     ["block", "ids", "lengths", "places", "vocabulary"])
     return split
 
 
+class Words:
+    """The ids of words, each encoded once."""
+
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.known: dict[bytes, bytes] = {}
+
+    def ids(self, words: list[bytes]) -> list[bytes]:
+        """Per word its ids as packed 32-bit integers."""
+        new = [word for word in words if word not in self.known]
+        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
+        self.known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, encoded, strict=True))
+        return [self.known[word] for word in words]
+
+
+@functools.cache
+def _tokenizer_words(tokenizer_json: str) -> Words:
+    """One tokenizer for all tasks of a worker."""
+    return Words(tokenizer_json)
+
+
 def _encode(tokenizer_json: str):
-    """The ids of the words in each row, as numbers of ids and the ids themselves."""
+    """Per row of words the number of ids of each, and the ids."""
     def encode(batches: Iterator) -> Iterator:
         import pyarrow as pa
-        from tokenizers import Tokenizer
+        import zstandard
 
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        known: dict[bytes, list[int]] = {}
+        words = _tokenizer_words(tokenizer_json)
+        words.known.clear()  # another share has other words
         for batch in batches:
-            lengths, ids = [], []
-            for row in batch.column(2):
-                words = row.as_py().split(b" ")
-                new = [word for word in words if word not in known]
-                encoded = tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-                known.update(zip(new, (e.ids for e in encoded), strict=True))
-                found = [known[word] for word in words]
-                lengths.append(_packed(np.fromiter(map(len, found), np.uint32, len(found))))
-                ids.append(_packed(np.fromiter((i for word in found for i in word), np.uint32)))
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(lengths, pa.binary()), pa.array(ids, pa.binary())],
+            found = [words.ids(zstandard.decompress(row.as_py()).split(b" ")) for row in batch.column(2)]
+            lengths = [_packed(np.fromiter((len(i) // 4 for i in ids), np.uint32, len(ids))) for ids in found]
+            joined = [_packed(np.frombuffer(b"".join(ids), "<u4")) for ids in found]
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(lengths, pa.binary()), pa.array(joined, pa.binary())],
                                   ["block", "share", "n_ids", "word_ids"])
     return encode
 
 
-def _place(batches: Iterator) -> Iterator:
+def _place(shares: int):
     """The ids of every text of a block, from the ids of its distinct words."""
-    import pyarrow as pa
-
-    for batch in batches:
-        for ids, lengths, places, found in zip(*batch.columns, strict=True):
-            found = found.as_py()
-            sizes, word_ids = (np.concatenate([_unpacked(share[k]) for share in found]) for k in ("n_ids", "word_ids"))
-            places, lengths = _unpacked(places.as_py()), _unpacked(lengths.as_py()).astype(np.int64)
-            counts = sizes[places].astype(np.int64)
-            ends = np.cumsum(counts)
-            first = (np.cumsum(sizes, dtype=np.int64) - sizes)[places]
-            tokens = word_ids[np.repeat(first - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)]
-            limits = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(lengths)))]
-            yield pa.record_batch([pa.array(ids.as_py(), pa.int64()),
-                                   pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pa.array(tokens.view(np.int32)))],
-                                  ["id", "tokens"])
+    def place(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        for batch in batches:
+            for ids, lengths, places, found in zip(*batch.columns, strict=True):
+                ids, places = ids.as_py(), _unpacked(places.as_py())
+                numbers, sizes, tokens = [], [], []
+                for share in found.as_py():
+                    sizes.append(_unpacked(share["n_ids"]))
+                    tokens.append(_unpacked(share["word_ids"]))
+                    numbers.append(np.arange(len(sizes[-1])) * shares + share["share"])
+                numbers, sizes, tokens = map(np.concatenate, (numbers, sizes, tokens))
+                size_of, start_of = np.zeros((2, numbers.max() + 1), np.int64)
+                size_of[numbers], start_of[numbers] = sizes, np.cumsum(sizes) - sizes
+                limits = np.concatenate(([0], np.cumsum(_unpacked(lengths.as_py()), dtype=np.int64)))
+                for at in range(0, len(ids), SLICE):
+                    bounds = limits[at:at + SLICE + 1]
+                    here = places[bounds[0]:bounds[-1]]
+                    ends = np.concatenate(([0], np.cumsum(size_of[here])))
+                    which = np.repeat(start_of[here] - ends[:-1], size_of[here]) + np.arange(ends[-1])
+                    yield pa.record_batch([
+                        pa.array(ids[at:at + SLICE], pa.int64()), pa.ListArray.from_arrays(
+                            pa.array(ends[bounds - bounds[0]], pa.int32()), pa.array(tokens[which].view(np.int32)))], ["id", "tokens"])
+    return place
 
 
 def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -148,15 +178,14 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text: s
         tokenizer = source.read()
     spark = docs.sparkSession
     shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = cut_lineage(docs.select(F.col(id_col).cast("long"), text_or_empty(text)).mapInArrow(
+    blocks = bucketed(docs.select(F.col(id_col).cast("long"), text_or_empty(text)).mapInArrow(
         _split(shares), "block string, ids array<long>, lengths binary, places binary,"
-                        " vocabulary array<struct<share: int, words: binary>>"))
+                        " vocabulary array<struct<share: int, words: binary>>"), "block", shares)
     words = blocks.select("block", F.inline("vocabulary")).repartition(shares, "share")
     encoded = words.mapInArrow(_encode(tokenizer), "block string, share int, n_ids binary, word_ids binary")
-    by_block = encoded.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("share", "n_ids", "word_ids"))).alias("found"))
-    placed = blocks.select("block", "ids", "lengths", "places").join(by_block, "block")
-    return placed.select("ids", "lengths", "places", "found").mapInArrow(
-        _place, "id long, tokens array<int>").withColumnRenamed("id", id_col)
+    by_block = encoded.groupBy("block").agg(F.collect_list(F.struct("share", "n_ids", "word_ids")).alias("found"))
+    return blocks.join(by_block, "block").select("ids", "lengths", "places", "found").mapInArrow(
+        _place(shares), "id long, tokens array<int>").withColumnRenamed("id", id_col)
 
 
 def decode(tokens: DataFrame, tokenizer_path: str, ids: str = "tokens", text: str = "text") -> DataFrame:
