@@ -25,7 +25,6 @@ from zlib import crc32
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trendline.llm.text import text_or_empty
 from trendline.sources.tables import bucketed, table_path
@@ -33,7 +32,7 @@ from trendline.sources.tables import bucketed, table_path
 TOKENIZER = "word_bpe_49k.json"
 #: A block ends with the text that brings it to this many bytes, which bounds the memory of a task.
 BLOCK_BYTES = 16 << 20
-#: Texts whose ids are put in place or decoded together.
+#: Texts whose ids are put in place together.
 SLICE = 500
 
 
@@ -191,32 +190,15 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text: s
 def decode(tokens: DataFrame, tokenizer_path: str, ids: str = "tokens", text: str = "text") -> DataFrame:
     """``tokens`` with the column ``text``: the pieces of its ``ids``, special ones included, joined by spaces.
 
-    The table of ids and pieces is as large as the vocabulary, so every task
-    joins with a copy of its own. Ids without a piece are left out; NULL stays
-    NULL.
+    Ids without a piece are left out; NULL stays NULL. The table of ids and
+    pieces is no larger than the vocabulary, so it goes to every task as one
+    constant array and is joined by position.
     """
     with open(tokenizer_path, encoding="utf-8") as source:
         content = json.load(source)
     table = {i: piece for piece, i in content["model"]["vocab"].items()} | {t["id"]: t["content"] for t in content["added_tokens"]}
-
-    def join(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        pieces = pa.array([table.get(i) for i in range(max(table) + 1)], pa.string())
-        for whole in batches:
-            for at in range(0, whole.num_rows, SLICE):
-                batch = whole.slice(at, SLICE)
-                column = batch.column(batch.schema.get_field_index(ids))
-                numbers, owner = column.flatten().fill_null(-1).to_numpy(), pc.list_parent_indices(column).to_numpy()
-                real = (numbers >= 0) & (numbers < len(pieces))
-                real[real] = pieces.is_valid().to_numpy(zero_copy_only=False)[numbers[real]]
-                limits = np.concatenate(([0], np.cumsum(np.bincount(owner[real], minlength=len(column)))))
-                lists = pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pieces.take(pa.array(numbers[real])))
-                joined = pc.if_else(column.is_valid(), pc.binary_join(lists, " "), pa.scalar(None, pa.string()))
-                yield pa.record_batch([*batch.columns, joined], [*batch.schema.names, text])
-
-    return tokens.mapInArrow(join, T.StructType([*tokens.schema.fields, T.StructField(text, T.StringType())]))
+    pieces = F.split(F.lit(" ".join(table.get(i, "") for i in range(max(table) + 1))), " ")
+    return tokens.withColumn(text, F.array_join(F.transform(ids, lambda i: F.nullif(F.get(pieces, i), F.lit(""))), " "))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
