@@ -17,24 +17,27 @@ KEY = "game_name"
 TRIMMED_COLUMNS = ["appid", "game_name", "month", "avg_players", "peak_players", "date"]
 
 
-def series_order(key: str = KEY) -> Window:
+def series_order(key: str = KEY, within: tuple[str, ...] = ()) -> Window:
     """Date order within a series, undated rows last, with full tie-breakers."""
-    return Window.partitionBy(key).orderBy(
+    return Window.partitionBy(*within, key).orderBy(
         F.col("date").asc_nulls_last(), F.col("month").asc_nulls_last(),
         F.col("appid").asc_nulls_last(), F.col("avg_players").asc_nulls_last(),
         F.col("peak_players").asc_nulls_last())
 
 
-def trim_flags(history: DataFrame, threshold: float = 500.0, k: int = 3, key: str = KEY) -> DataFrame:
+def trim_flags(history: DataFrame, threshold: float = 500.0, k: int = 3, key: str = KEY,
+               within: tuple[str, ...] = ()) -> DataFrame:
     """All named rows with ``date``, their position ``rn`` and a ``kept`` flag.
 
+    Rows that differ in the columns ``within`` belong to different series.
+
     A row qualifies when its average is at least ``threshold`` (NULL and NaN do
     not). The first run of ``k`` consecutive qualifying rows starts the kept
     suffix; a series without such a run is kept whole.
     """
     if k < 1:
         raise ValueError("run length k must be at least 1")
-    w = series_order(key)
+    w = series_order(key, within)
     avg = F.col("avg_players")
     qualifies = avg.isNotNull() & ~F.isnan(avg) & (avg >= F.lit(float(threshold)))
     rows = (history.where(F.col(key).isNotNull())
@@ -44,7 +47,7 @@ def trim_flags(history: DataFrame, threshold: float = 500.0, k: int = 3, key: st
         F.row_number().over(w).alias("rn"),
         F.count_if(qualifies).over(w.rowsBetween(1 - k, 0)).alias("hits"),
     )
-    start = F.min(F.when(F.col("hits") == k, F.col("rn") - (k - 1))).over(Window.partitionBy(key))
+    start = F.min(F.when(F.col("hits") == k, F.col("rn") - (k - 1))).over(Window.partitionBy(*within, key))
     return (flagged.withColumn("run_start", start)
             .withColumn("kept", F.col("rn") >= F.coalesce(F.col("run_start"), F.lit(1)))
             .drop("hits", "run_start"))
@@ -128,6 +131,18 @@ def chart_game_trends(trimmed: DataFrame, key: str = KEY) -> DataFrame:
                     labels.date_to_label("hi").alias("last_month")))
 
 
+def chosen_trends(trimmed: DataFrame, chosen: DataFrame, key: str = KEY) -> DataFrame:
+    """:func:`chart_game_trends` of the series named in ``chosen``; a name without data gives one row of NULLs.
+
+    Names match exactly, and one listed several times counts once.
+    """
+    names = chosen.select(key).where(F.col(key).isNotNull()).distinct()
+    found = chart_game_trends(trimmed.join(names, key, "left_semi"), key).withColumn("has_data", F.lit(True))
+    return names.join(found, key, "left").select(
+        key, F.coalesce("has_data", F.lit(False)).alias("has_data"), "appid", "month", "date", "measure", "value",
+        "first_month", "last_month")
+
+
 def series_gaps(trimmed: DataFrame, key: str = KEY) -> DataFrame:
     """Calendar months missing between each series' first and last dated month.
 

@@ -56,7 +56,7 @@ def make_solver(p: int):
         cov = np.where(ok[:, None, None], cov, 0.0)
         cxy = np.where(ok[:, None], cxy, 0.0)
         var = np.diagonal(cov, axis1=1, axis2=2)
-        # ``covar_pop`` moves its mean by exact zeros on a constant feature, so its variance is exactly 0.
+        # Within one partition the variance of a constant is exactly 0; merged moments are cleared by the caller.
         active = var > 0
         s = np.where(active, np.sqrt(np.where(active, var, 1.0)), 1.0)
         R = cov / (s[:, :, None] * s[:, None, :])

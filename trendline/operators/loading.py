@@ -3,7 +3,8 @@
 ``games`` holds distinct (appid, game_name) pairs and ``player_history`` the
 monthly facts with parsed year and month. The views are DataFrame functions
 over the inner join of the two; they are also published as temporary views so
-that SQL can query them.
+that SQL can query them. Where several histories share the tables, the columns
+``within`` tell them apart and come first in every result.
 """
 
 from __future__ import annotations
@@ -17,22 +18,22 @@ FACT_COLUMNS = ["appid", "month", "avg_players", "peak_players", "year", "month_
 NAMED_COLUMNS = ["game_name", "appid", "month", "avg_players", "peak_players", "year"]
 
 
-def games_dimension(trimmed: DataFrame) -> DataFrame:
+def games_dimension(trimmed: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Distinct (appid, game_name) pairs, taken before invalid labels are dropped."""
-    return trimmed.select("appid", "game_name").distinct()
+    return trimmed.select(*within, "appid", "game_name").distinct()
 
 
-def player_history(trimmed: DataFrame, as_of) -> DataFrame:
+def player_history(trimmed: DataFrame, as_of, within: tuple[str, ...] = ()) -> DataFrame:
     """Fact rows with lenient (year, month_num); rows without both are dropped."""
     year, month_num = labels.label_to_parts("month", as_of)
-    return (trimmed.select("appid", "month", "avg_players", "peak_players",
+    return (trimmed.select(*within, "appid", "month", "avg_players", "peak_players",
                            year.alias("year"), month_num.alias("month_num"), "date")
             .dropna(subset=["year", "month_num"]))
 
 
-def history_with_names(fact: DataFrame, games: DataFrame) -> DataFrame:
+def history_with_names(fact: DataFrame, games: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Inner join of fact and dimension on appid; an id with two names doubles."""
-    return games.join(fact, "appid", "inner").select("game_name", *FACT_COLUMNS)
+    return games.join(fact, [*within, "appid"], "inner").select(*within, "game_name", *FACT_COLUMNS)
 
 
 def named_history(trimmed: DataFrame, as_of) -> DataFrame:
@@ -52,12 +53,12 @@ def named_history(trimmed: DataFrame, as_of) -> DataFrame:
     return rows.select(F.explode("names").alias("game_name"), *FACT_COLUMNS)
 
 
-def latest_player_data(named: DataFrame) -> DataFrame:
+def latest_player_data(named: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Rows at each id's greatest (year, month_num), compared as a pair; ties all kept."""
-    newest = F.max(F.struct("year", "month_num")).over(Window.partitionBy("appid"))
+    newest = F.max(F.struct("year", "month_num")).over(Window.partitionBy(*within, "appid"))
     return (named.withColumn("newest", newest)
             .where(F.struct("year", "month_num") == F.col("newest"))
-            .select(*NAMED_COLUMNS))
+            .select(*within, *NAMED_COLUMNS))
 
 
 def latest_player_data_literal(named: DataFrame) -> DataFrame:
@@ -69,22 +70,22 @@ def latest_player_data_literal(named: DataFrame) -> DataFrame:
             .select(*NAMED_COLUMNS))
 
 
-def top_games_avg(named: DataFrame) -> DataFrame:
+def top_games_avg(named: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Per (appid, name): mean of monthly averages, highest peak, months tracked."""
-    return named.groupBy("appid", "game_name").agg(
+    return named.groupBy(*within, "appid", "game_name").agg(
         F.avg("avg_players").alias("avg_avg_players"),
         F.max("peak_players").alias("max_peak_players"),
         F.count(F.lit(1)).alias("months_tracked"),
-    ).select("game_name", "appid", "avg_avg_players", "max_peak_players", "months_tracked")
+    ).select(*within, "game_name", "appid", "avg_avg_players", "max_peak_players", "months_tracked")
 
 
-def yearly_trends(named: DataFrame) -> DataFrame:
+def yearly_trends(named: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Per (appid, name, year): mean monthly average and highest peak; appid not output."""
     return (named.where(F.col("year").isNotNull())
-            .groupBy("appid", "game_name", "year")
+            .groupBy(*within, "appid", "game_name", "year")
             .agg(F.avg("avg_players").alias("avg_players_year"),
                  F.max("peak_players").alias("peak_players_year"))
-            .select("game_name", "year", "avg_players_year", "peak_players_year"))
+            .select(*within, "game_name", "year", "avg_players_year", "peak_players_year"))
 
 
 def database_summary(games: DataFrame, fact: DataFrame) -> DataFrame:
@@ -165,15 +166,16 @@ def chart_cohort_lines(cohort: DataFrame) -> DataFrame:
                          "avg_players")
 
 
-def publish_views(spark: SparkSession, games: DataFrame, fact: DataFrame) -> dict[str, DataFrame]:
+def publish_views(spark: SparkSession, games: DataFrame, fact: DataFrame,
+                  within: tuple[str, ...] = ()) -> dict[str, DataFrame]:
     """Register the tables and the three summary views as temporary views."""
-    named = history_with_names(fact, games)
+    named = history_with_names(fact, games, within)
     views = {
         "games": games,
         "player_history": fact,
-        "latest_player_data": latest_player_data(named),
-        "top_games_avg": top_games_avg(named).orderBy(F.col("avg_avg_players").desc_nulls_last()),
-        "yearly_trends": yearly_trends(named).orderBy("game_name", "year"),
+        "latest_player_data": latest_player_data(named, within),
+        "top_games_avg": top_games_avg(named, within).orderBy(*within, F.col("avg_avg_players").desc_nulls_last()),
+        "yearly_trends": yearly_trends(named, within).orderBy(*within, "game_name", "year"),
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)

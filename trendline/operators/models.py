@@ -83,9 +83,20 @@ def solve_from_moments(df: DataFrame, p: int, alpha: Column, standardize: Column
 
 
 def fit(rows: DataFrame, spec: ModelSpec, key: str = KEY, target: str = TARGET) -> DataFrame:
-    """One fit per series over ``rows``: model_name, n_rows, intercept, coef."""
-    moments = rows.groupBy(key).agg(*moment_aggregates(list(spec.features), target))
-    moments = moments.where(F.col("m_n") > 0)
+    """One fit per series over ``rows``: model_name, n_rows, intercept, coef.
+
+    Moments merged from several partitions carry rounding errors, so a constant
+    feature is told by its smallest and largest value and not by its variance.
+    """
+    complete = F.lit(True)
+    for column in (target, *spec.features):
+        complete = complete & F.col(column).isNotNull()
+    same = [(F.min(F.when(complete, F.col(f))) == F.max(F.when(complete, F.col(f)))).alias(f"same{i}")
+            for i, f in enumerate(spec.features)]
+    moments = rows.groupBy(key).agg(*moment_aggregates(list(spec.features), target), *same).where(F.col("m_n") > 0)
+    pairs = {f"m_c{i}_{j}": F.col(f"same{i}") | F.col(f"same{j}") for i, j in linalg.pair_index(len(spec.features))}
+    pairs |= {f"m_cy{i}": F.col(f"same{i}") for i in range(len(spec.features))}
+    moments = moments.withColumns({c: F.when(constant, 0.0).otherwise(F.col(c)) for c, constant in pairs.items()})
     solved = solve_from_moments(moments, len(spec.features), F.lit(spec.alpha), F.lit(spec.standardize))
     return solved.select(key, F.lit(spec.model_name).alias("model_name"), "n_rows", "intercept", "coef")
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendline.operators import backtest as bt
+from trendline.operators import choice
 from trendline.operators import diagnostics as diag
 from trendline.operators import features as feat
 from trendline.operators import models
@@ -227,6 +228,29 @@ def backtest_custom_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
     return bt.backtest_custom_estimator(features_of(Panel(spark, data_dir)))
 
 
+def choose_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series the specification, or persistence, with the smallest error over the same months."""
+    specs = _specs(spark, data_dir)
+    return choice.choose_model(bt.backtest_folds(features_of(Panel(spark, data_dir)), specs), specs)
+
+
+def write_forecasts(panel: Panel, specs: list[bt.BacktestSpec], out_dir: str) -> DataFrame:
+    """Forecast every series' next month and replace the table ``next_month`` under ``out_dir``.
+
+    One backtest gives both the errors that choose a model and its forecast.
+    """
+    months = tables.cut_lineage(choice.with_next_month(features_of(panel)))
+    folds = tables.cut_lineage(bt.backtest_folds(months, specs))
+    picks = choice.choose_model(folds.where(F.col("y").isNotNull()), specs)
+    tables.overwrite_parquet(choice.next_month_forecasts(months, folds, picks), f"{out_dir}/next_month")
+    return panel.spark.read.parquet(f"{out_dir}/next_month")
+
+
+def forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast of every game's next, not yet observed month, by the model that suits it."""
+    return write_forecasts(Panel(spark, data_dir), _specs(spark, data_dir), tables.new_work_dir(spark, "forecast_next_month"))
+
+
 # Expected-result SQL (DuckDB dialect) for the jobs that SQL states directly; the
 # multi-feature fits and the condition number are checked against NumPy.
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendline.operators import cleaning, loading
+from trendline.operators import cleaning, loading, ranking, reports
 from trendline.operators import exports as export_ops
 from trendline.sources import tables
 from trendline.sources.schemas import HISTORY_COLUMNS
@@ -102,6 +102,20 @@ def chart_game_trends(spark: SparkSession, data_dir: str, games: list[str] | Non
     return cleaning.chart_game_trends(trimmed if games is None else trimmed.where(F.col("game_name").isin(games)))
 
 
+def chart_chosen_games(spark: SparkSession, data_dir: str, games: list[str] | None = None) -> DataFrame:
+    """Trend chart data of the ``games`` named, by default those of the watchlist, and which have none."""
+    if games is None:
+        chosen = read_table(spark, data_dir, "watchlist").select("game_name")
+    else:
+        chosen = spark.createDataFrame([(g,) for g in games], "game_name string")
+    return cleaning.chosen_trends(Panel(spark, data_dir).trimmed, chosen)
+
+
+def monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every game by average players in every month and in the month before."""
+    return ranking.monthly_ranking(ranking.monthly_players(Panel(spark, data_dir).current))
+
+
 def games_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games dimension of the trimmed history."""
     return loading.games_dimension(Panel(spark, data_dir).trimmed)
@@ -177,6 +191,14 @@ def top_latest_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.top_latest_games(loading.latest_player_data(Panel(spark, data_dir).named))
 
 
+def database_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines to print after a load: totals, year range and top games."""
+    p = Panel(spark, data_dir)
+    named = loading.named_history(p.shared_trimmed, p.as_of)
+    return reports.database_report(loading.database_summary(p.games, p.fact),
+                                   loading.top_latest_games(loading.latest_player_data(named)))
+
+
 def first_year_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids first observed in 2012."""
     p = Panel(spark, data_dir)

@@ -69,6 +69,9 @@ RAW_HISTORY = T.StructType([
     T.StructField("peak_players", T.LongType()),
 ])
 
+# History CSV files by run; only trimmed files have the date.
+RUN_CSV = T.StructType([*RAW_HISTORY.fields, T.StructField("date", T.DateType()), T.StructField("run_id", T.LongType())])
+
 HISTORY_COLUMNS = [f.name for f in HISTORY_EXPORTS.fields]
 RAW_COLUMNS = [f.name for f in RAW_HISTORY.fields]
 

@@ -12,7 +12,9 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendline.sources import schemas
 
@@ -27,10 +29,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema=schemas.RAW_HISTORY) -> DataFrame:
-    """Scan a history CSV with a header; empty fields become NULL."""
-    return (spark.read.schema(schema)
-            .option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
-            .csv(path))
+    """Scan history CSV files with a header; empty fields and NaN become NULL.
+
+    Text keeps its line breaks, quotes, backslashes and outer spaces. As a line
+    break can stand inside a field, each file is read by one task. Columns
+    that a file lacks at the end of its lines are NULL.
+    """
+    found = (spark.read.schema(schema)
+             .option("header", True).option("escape", '"').option("mode", "PERMISSIVE").option("multiLine", True)
+             .csv(path))
+    return found.select(*(_filled(f) for f in schema.fields))
+
+
+def _filled(field: T.StructField) -> Column:
+    """The column with NULL for empty text and NaN."""
+    column = F.col(field.name)
+    if isinstance(field.dataType, T.StringType):
+        column = F.nullif(column, F.lit(""))
+    elif isinstance(field.dataType, T.DoubleType):
+        column = F.when(~F.isnan(column), column)
+    return column.alias(field.name)
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -44,11 +62,14 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace a CSV folder with the DataFrame; NULL is written as an empty field."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Replace a CSV folder with the DataFrame; NULL, NaN and empty text are written as empty fields."""
+    writer = (df.select(*(_filled(f) for f in df.schema.fields)).write.mode("overwrite")
+              .option("header", True).option("escape", '"').option("quoteAll", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
 
 
 def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
