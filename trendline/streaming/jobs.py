@@ -133,12 +133,12 @@ def run_page_stream(spark: SparkSession, pages_path: str, runs: DataFrame, out_d
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds several writes; keep it in memory for this batch only.
-        classified = parse.classify(tables.spread(batch)).persist()
-        touched = classified.select("run_id").distinct()
+        items = parse.page_items(parse.classify(tables.spread(batch))).persist()
+        touched = items.select("run_id").distinct()
         schema = {
-            "pages": _write_batch(classified.drop("html"), store["pages"], batch_id),
-            "anchors": _write_batch(parse.listing_anchors(classified), store["anchors"], batch_id),
-            "candidates": _write_batch(parse.history_candidates(classified), store["candidates"], batch_id),
+            "pages": _write_batch(parse.pages_of(items), store["pages"], batch_id),
+            "anchors": _write_batch(parse.anchors_of(items), store["anchors"], batch_id),
+            "candidates": _write_batch(parse.rows_of(items), store["candidates"], batch_id),
             "runs": _write_batch(touched, store["runs"], batch_id),
         }
         index = tables.read_parquet_or_empty(spark, store["runs"], schema["runs"])
@@ -154,7 +154,7 @@ def run_page_stream(spark: SparkSession, pages_path: str, runs: DataFrame, out_d
         _write_batch(hv.harvest_history(entries, candidates), f"{out_dir}/harvest", batch_id)
         health = hv.crawl_health(runs.join(touched, "run_id", "left_semi"), pages_seen, entries, candidates)
         _write_batch(health, f"{out_dir}/health", batch_id)
-        classified.unpersist()
+        items.unpersist()
 
     query = (source.writeStream.foreachBatch(process)
              .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start())
