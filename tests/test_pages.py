@@ -118,3 +118,9 @@ def test_pages_in_other_writing_styles(spark):
     found = history_candidates(classified).select("page_id", "row_no", "cells", "avg_players", "peak_players", "reason")
     assert bag(found.collect()) == bag([(i, *r) for i, h in enumerate(games, 10) for r in ref.history_rows(h)])
     assert found.count() == 3
+
+
+def test_health_and_rejects_read_the_html_once(spark, sf_small):
+    for job in (plans.crawl_health, plans.harvest_rejects):
+        plan = job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("html#") == 0 or plan.count("Relation") == 1
