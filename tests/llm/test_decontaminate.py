@@ -75,3 +75,12 @@ def test_overlap_of_the_stored_documents(spark, odd_dir):
             n_hit, found = expected(texts[r.doc_id], items)
             digest = hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest()
             assert (r.n_hit, r.n_items, r.items_sha256) == (n_hit, len(found), digest)
+
+
+def test_columns_with_added_names_stay(spark):
+    shared = "a b c d e f g h i j"
+    docs = spark.createDataFrame([(1, "clean", "mine"), (2, f"x {shared}", "mine"), (3, None, None)], "doc_id long, text string, n_words string")
+    items = spark.createDataFrame([("q", shared)], "item_id string, text string")
+    assert sorted(map(tuple, decontaminate(docs, items).collect())) == [(1, "clean", "mine"), (3, None, None)]
+    cut = decontaminate(docs, items, cut_words=True)
+    assert cut.columns == docs.columns and {r.n_words for r in cut.collect()} == {"mine", None}

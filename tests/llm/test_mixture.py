@@ -17,6 +17,13 @@ def test_shortage_goes_to_siblings_first(spark):
                    '{"lang":"de","source":"c"}': 210, '{"source":"d"}': 30}
 
 
+def test_excluded_nodes_leave_their_share_to_others(spark):
+    leaves = spark.createDataFrame([("en", "a", 500), ("en", "b", 10), ("de", "a", 1000), ("de", "b", 500)], SCHEMA)
+    got = {r.leaf: r.budget for r in leaf_budgets(leaves, ["lang", "source"], {"source": {"a": 0}}, 0.25, 1).collect()}
+    assert got == {'{"lang":"en","source":"a"}': 0, '{"lang":"en","source":"b"}': 10,
+                   '{"lang":"de","source":"a"}': 0, '{"lang":"de","source":"b"}': 492}
+
+
 @pytest.mark.parametrize("epochs, share", [(1, 0.5), (3, 1.5), (1, 1.0)])
 def test_selection_fills_the_budget(spark, epochs, share):
     rows = [(i, "w " * (1 + i % 7), "en" if i % 3 else "de", f"s{i % 2}", "x") for i in range(400)]

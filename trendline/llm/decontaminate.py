@@ -17,6 +17,7 @@ from trendline.sources.tables import cut_lineage, table_path
 WINDOW = 10
 #: Larger hash sets are joined by a shuffle instead of a broadcast (about 100 bytes each).
 MAX_BROADCAST_WINDOWS = 1_000_000
+ADDED = ("n_words", "n_hit", "hit_items", "hit_ranges")
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -45,7 +46,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     may share an id or have none: each is verified against its own words.
     Existing columns with the added names are replaced.
     """
-    docs = docs.drop("n_words", "n_hit", "hit_items", "hit_ranges")
+    docs = docs.drop(*ADDED)
     known = cut_lineage(benchmark_windows(benchmark, window))
     sizes = {r["_length"]: r["count"] for r in known.groupBy("_length").count().collect()}  # at most one row a length
     split = docs.select(F.col(id_col).alias("_id"), item_words(text_or_empty(text)).alias("_words"))
@@ -94,13 +95,17 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                   cut_words: bool = False, window: int = WINDOW) -> DataFrame:
     """``docs`` without contaminated documents, or with only the hit words cut out.
 
-    Documents that hold no benchmark window stay exactly as they are.
+    Documents that hold no benchmark window stay exactly as they are, with all
+    their columns. NULL texts are kept, and repeated rows are judged singly.
     """
-    found = contamination(docs, benchmark, id_col, text, window)
+    own = {c: f"_own_{c}" if c in ADDED else c for c in docs.columns}
+    found = contamination(docs.withColumnsRenamed(own), benchmark, own[id_col], own[text], window)
+    content = F.col(own[text])
     if not cut_words:
-        return found.filter(F.col("n_hit") == 0).select(*docs.columns)
-    cleaned = F.when(F.col("n_hit") > 0, without_words(F.col(text), F.col("hit_ranges"))).otherwise(F.col(text))
-    return found.select(*[cleaned.alias(c) if c == text else F.col(c) for c in docs.columns])
+        found = found.filter(F.col("n_hit") == 0)
+    else:
+        content = F.when(F.col("n_hit") > 0, without_words(content, F.col("hit_ranges"))).otherwise(content)
+    return found.select(*((content if c == text else F.col(name)).alias(c) for c, name in own.items()))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,9 +42,11 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str,
 
     ``leaves`` has one row per leaf with its ``levels`` and ``available``. The
     whole budget is ``share`` of all tokens, and no leaf gets more than
-    ``max_epochs`` times its tokens.
+    ``max_epochs`` times its tokens. A leaf below a node of weight 0 has no
+    room, so the others share all of the budget that they can use.
     """
-    nodes = leaves.withColumn("_room", F.col("available") * max_epochs)
+    included = F.least(F.lit(1.0), F.lit(1.0), *(_weight(level, weights) for level in levels)) > 0
+    nodes = leaves.withColumn("_room", F.when(included, F.col("available") * max_epochs).otherwise(0))
     given = nodes.agg(F.least(F.sum("available") * share, F.sum("_room").cast("double")).alias("_given")) \
         .select(F.lit("{}").alias("_parent"), "_given")
     for depth, level in enumerate(levels, 1):
