@@ -5,6 +5,7 @@ import re
 
 from trendline.llm import overlap
 from trendline.llm.graph import components
+from trendline.llm.shingles import shingle_sets
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -75,3 +76,10 @@ def test_components_and_empty_table(spark):
     got = {r.id: r.component for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert got == {i: 1 for i in range(1, 41)} | {80: 80, 90: 80}
     assert run(spark, []) == {}
+
+
+def test_long_words_with_regular_letters_differ():
+    """Words of a Thue-Morse sequence and its complement are equal under a hash by powers of one base."""
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+    first, second = shingle_sets([word, word.translate(str.maketrans("ab", "ba"))])
+    assert first[0] != second[0]

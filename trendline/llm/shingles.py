@@ -10,7 +10,6 @@ import numpy as np
 WORDS = 5
 #: Texts are hashed together up to this many characters, which bounds the memory of a task.
 BLOCK = 1 << 20
-BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -31,8 +30,9 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     lengths = ends - starts
     first = np.concatenate(([0], np.cumsum(lengths)[:-1]))
     within = np.arange(len(letters)) - np.repeat(first, lengths)
-    powers = np.cumprod(np.full(int(lengths.max()), BASE))
-    return starts, mix(np.add.reduceat(mix(letters + np.uint64(1)) * powers[within], first))
+    # Each place has a factor of its own; with powers of one base, certain long words would be equal.
+    factors = mix(np.arange(int(lengths.max()), dtype=np.uint64) + np.uint64(1000)) | np.uint64(1)
+    return starts, mix(np.add.reduceat(mix(letters + np.uint64(1)) * factors[within], first))
 
 
 def shingle_sets(texts: list[str]) -> Iterator[np.ndarray]:
