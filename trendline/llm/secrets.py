@@ -22,6 +22,8 @@ from trendline.llm.text import bound, lower_ascii, text_or_empty
 from trendline.sources.tables import table_path
 
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+#: Matches are located in blocks of this many, as adding to an array copies it.
+BLOCK = 128
 
 
 @dataclass(frozen=True)
@@ -136,7 +138,7 @@ def _matches(text: Column, rule: Rule, rank: int) -> Column:
     """
     found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     between = F.split(text, rule.pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+    none = F.array().cast(SPANS)
 
     def step(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.length(pair["between"])
@@ -146,10 +148,18 @@ def _matches(text: Column, rule: Rule, rank: int) -> Column:
         return F.struct(end.alias("at"), F.when(value >= rule.min_value, F.concat(state["spans"], F.array(span)))
                         .otherwise(state["spans"]).alias("spans"))
 
+    def located(pairs: Column) -> Column:
+        def block(state: Column, first: Column) -> Column:
+            own = F.aggregate(F.slice(pairs, first, F.lit(BLOCK)), F.struct(state["at"].alias("at"), none.alias("spans")), step)
+            return bound(own, lambda o: F.struct(o["at"].alias("at"), F.concat(state["blocks"], F.array(o["spans"])).alias("blocks")))
+
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(BLOCK))
+        return F.aggregate(firsts, start, block, lambda s: F.flatten(s["blocks"]))
+
     pairs = F.zip_with(found, F.slice(between, 1, F.size(found)),
                        lambda a, b: F.struct(a.alias("found"), b.alias("between")))
-    return F.when(F.regexp_like(text, F.lit(rule.pattern)), F.aggregate(pairs, start, step, lambda s: s["spans"])
-                  ).otherwise(F.array().cast(SPANS))
+    return F.when(F.regexp_like(text, F.lit(rule.pattern)), bound(pairs, located)).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id",
