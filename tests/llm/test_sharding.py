@@ -37,3 +37,15 @@ def test_few_rows(spark):
     docs = spark.createDataFrame([(1, "a", "x"), (2, "a", "x"), (3, None, "x")], SCHEMA)
     check([(1, "a"), (2, "a"), (3, None)], assign_shards(docs, shards=5).collect(), 5)
     assert assign_shards(docs.limit(0), shards=5).count() == 0
+
+
+def test_groups_that_fit_stay_whole_beside_a_large_one(spark):
+    """The column that groups the rows has another name than ``group``, which is the user's own."""
+    docs = spark.range(10_000).selectExpr("id AS doc_id", "'mine' AS group", "if(id < 4000, -1, id div 10) AS link")
+    got = assign_shards(docs, group="link").collect()
+    assert {r.group for r in got} == {"mine"}
+    check([(i, "mine") for i in range(10_000)], got, 24)
+    held = defaultdict(set)
+    for r in got:
+        held[r.link].add(r.shard)
+    assert sum(len(s) > 1 for s in held.values()) <= 24
