@@ -175,3 +175,19 @@ def backtest_custom_estimator(features: DataFrame, make_estimator=LeastSquares,
 
     return (features.select(F.col(key).alias("game_name"), "row_no", "date", target, *cols)
             .groupBy("game_name").applyInPandas(run, CUSTOM_SCHEMA))
+
+
+def unusual_months(folds: DataFrame, limit: float = 3.0, history: int = 12, key: str = KEY) -> DataFrame:
+    """Months whose forecast error exceeds ``limit`` times the root mean square of the errors before it.
+
+    Only rows with at least ``history`` earlier ones are judged, and never by
+    later rows. Errors within a millionth of the figure count as 0. ``score``
+    is the error in units of the usual one, NULL if that is 0.
+    """
+    error = F.col("y") - F.col("pred")
+    earlier = Window.partitionBy(key).orderBy("row_no").rowsBetween(Window.unboundedPreceding, -1)
+    rows = folds.withColumn("error", F.when(F.abs(error) > 1e-6 * F.abs("y"), error).otherwise(0.0))
+    judged = rows.select("*", F.sqrt(F.avg(F.col("error") * F.col("error")).over(earlier)).alias("spread"),
+                         F.count(F.lit(1)).over(earlier).alias("before"))
+    return (judged.where((F.col("before") >= history) & (F.abs("error") > limit * F.col("spread")))
+            .select(key, "row_no", "date", "y", "pred", F.when(F.col("spread") != 0, F.col("error") / F.col("spread")).alias("score")))

@@ -44,3 +44,26 @@ def monthly_ranking(players: DataFrame) -> DataFrame:
     previous = ranked.select(F.add_months("date", 1).alias("date"), "appid", F.col("place").alias("prev_place"))
     return ranked.join(previous, ["date", "appid"], "left").select(
         "date", "appid", "game_name", "avg_players", "place", "prev_place")
+
+
+def market_growth(players: DataFrame) -> DataFrame:
+    """Per month, the players of the games that stayed since the month before, appeared and vanished.
+
+    ``growth`` is the change in percent over the games that stayed; it is NULL
+    if these had no players. A month without rows has no games.
+    """
+    none = F.lit(None).cast("double")
+    sides = F.array(F.struct("date", F.col("avg_players").alias("now"), none.alias("then")),
+                    F.struct(F.add_months("date", 1).alias("date"), none.alias("now"), F.col("avg_players").alias("then")))
+    games = players.select("appid", F.inline(sides)).groupBy("date", "appid").agg(F.max("now").alias("now"), F.max("then").alias("then"))
+    now, then = F.col("now"), F.col("then")
+
+    def total(value, condition):
+        return F.coalesce(F.sum(F.when(condition, value)), F.lit(0.0))
+
+    sums = games.groupBy("date").agg(
+        F.count(now).alias("games"), total(now, now.isNotNull()).alias("players"),
+        total(then, now.isNotNull()).alias("stayed_before"), total(now, then.isNotNull()).alias("stayed_now"),
+        total(now, then.isNull()).alias("entered"), total(then, now.isNull()).alias("vanished"))
+    before = F.col("stayed_before")
+    return sums.where("games > 0").select("*", F.when(before != 0, 100 * (F.col("stayed_now") - before) / before).alias("growth"))

@@ -1,10 +1,12 @@
-"""Reports as lines of text."""
+"""Reports for people: lines of text and the state of followed games."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendline.sources.tables import cut_lineage
+
 MISSING = "None"
 
 
@@ -29,3 +31,32 @@ def database_report(summary: DataFrame, top: DataFrame) -> DataFrame:
         F.col("place").cast("string"), F.lit(". "), F.coalesce("game_name", F.lit(MISSING)), F.lit(": "),
         grouped(F.col("avg_players")), F.lit(" avg players")).alias("text"))
     return lines.union(places)
+
+
+def plain_name(name: str) -> Column:
+    """The name in lower case, without outer white space and with single spaces inside; NULL if blank."""
+    return F.nullif(F.lower(F.btrim(F.regexp_replace(name, r"[ \t\r\n]+", " "))), F.lit(""))
+
+
+def watchlist_report(watchlist: DataFrame, exports: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The latest month of every game on the watchlist, with the month and the year before.
+
+    An entry stands for every appid that ever had its name in ``exports``, up
+    to case and white space. ``ranked`` has the places of each month. Entries
+    that match nothing stay, with NULLs. Repeated entries count once.
+    """
+    entries = watchlist.select("entry_id", "game_name", "owner").distinct().withColumn("name", plain_name("game_name"))
+    names = exports.where("appid IS NOT NULL").select("appid", "game_name").distinct().select(
+        "appid", plain_name("game_name").alias("name")).distinct()
+    matched = cut_lineage(entries.join(names, "name", "left").drop("name"))
+    newest = F.max(F.struct("date", F.col("game_name").alias("current_name"), "avg_players", "place"))
+    # One entry per month that the game was ever listed.
+    months = F.map_from_entries(F.collect_list(F.struct("date", "avg_players")))
+    latest = ranked.join(matched.select("appid"), "appid", "left_semi").groupBy("appid").agg(newest.alias("last"), months.alias("months"))
+
+    def earlier(count: int, name: str) -> Column:
+        return F.try_element_at("months", F.add_months("last.date", -count)).alias(name)
+
+    return matched.join(latest, "appid", "left").select(
+        "entry_id", "game_name", "owner", "appid", "last.current_name", "last.date", "last.avg_players", "last.place",
+        earlier(1, "prev_avg_players"), earlier(12, "year_ago_avg_players"))

@@ -199,6 +199,11 @@ def backtest_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
     return folds.drop("spec_id")
 
 
+def unusual_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a game gained or lost far more players than its usual forecast errors explain."""
+    return bt.unusual_months(backtest_seasonal(spark, data_dir))
+
+
 def _specs(spark, data_dir):
     return bt.specs_from_table(read_table(spark, data_dir, "model_specs"))
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendline.operators import cleaning, loading, ranking, reports
+from trendline.operators import cleaning, cohorts, loading, ranking, reports
 from trendline.operators import exports as export_ops
 from trendline.sources import tables
 from trendline.sources.schemas import HISTORY_COLUMNS
@@ -116,6 +116,17 @@ def monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.monthly_ranking(ranking.monthly_players(Panel(spark, data_dir).current))
 
 
+def market_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly change in players over all games, split into games that stayed, appeared and vanished."""
+    return ranking.market_growth(ranking.monthly_players(Panel(spark, data_dir).current))
+
+
+def watchlist_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every game on the watchlist is doing, found despite sloppy spelling and later renaming."""
+    return reports.watchlist_report(read_table(spark, data_dir, "watchlist"), read_table(spark, data_dir, "history_exports"),
+                                    monthly_ranking(spark, data_dir))
+
+
 def games_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games dimension of the trimmed history."""
     return loading.games_dimension(Panel(spark, data_dir).trimmed)
@@ -205,6 +216,12 @@ def first_year_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.first_year_cohort(loading.player_history(p.trimmed, p.as_of), COHORT_YEAR)
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every first-year cohort keeps its players, by months since each game's start."""
+    p = Panel(spark, data_dir)
+    return cohorts.cohort_retention(loading.player_history(p.trimmed, p.as_of))
+
+
 def cohort_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole history of the 2012 cohort."""
     return loading.cohort_history(Panel(spark, data_dir).named, COHORT_YEAR)
@@ -410,3 +427,50 @@ FROM (SELECT game_name, min(date) AS first_month, max(date) AS last_month FROM t
      LATERAL (SELECT unnest(generate_series(r.first_month, r.last_month, INTERVAL 1 MONTH)) AS missing_month) m
 WHERE NOT EXISTS (SELECT 1 FROM trimmed t WHERE t.game_name = r.game_name AND t.date = CAST(m.missing_month AS DATE))
 """)
+
+COHORT_RETENTION_SQL = _with("""
+, cohorts AS (SELECT appid, min(year) AS cohort FROM fact GROUP BY appid),
+points AS (SELECT appid, date, max(avg_players) AS players FROM fact
+           WHERE date IS NOT NULL AND avg_players IS NOT NULL AND NOT isnan(avg_players) GROUP BY appid, date),
+aged AS (SELECT appid, date_diff('month', min(date) OVER w, date) AS age, players,
+                first_value(players) OVER (w ORDER BY date) AS start FROM points WINDOW w AS (PARTITION BY appid))
+SELECT CAST(cohort AS INTEGER) AS cohort, CAST(age AS INTEGER) AS age, count(*) AS games, sum(players) AS players,
+       median(players / start) FILTER (WHERE start <> 0) AS median_retention
+FROM aged JOIN cohorts ON aged.appid IS NOT DISTINCT FROM cohorts.appid GROUP BY ALL
+""")
+
+_PLAYERS_SQL = f"""
+, players AS (
+  SELECT date, appid, game_name, avg_players FROM (SELECT *, {STRICT_DATE_SQL} AS date FROM cur)
+  WHERE date IS NOT NULL AND avg_players IS NOT NULL AND NOT isnan(avg_players)
+  QUALIFY row_number() OVER (PARTITION BY date, appid ORDER BY fetched_at DESC, run_id DESC, avg_players DESC,
+          game_name NULLS LAST) = 1)
+"""
+
+MARKET_GROWTH_SQL = _with(f"""{_PLAYERS_SQL},
+now AS (SELECT n.date, count(*) AS games, sum(n.avg_players) AS players, coalesce(sum(p.avg_players), 0) AS stayed_before,
+               coalesce(sum(n.avg_players) FILTER (WHERE p.date IS NOT NULL), 0) AS stayed_now,
+               coalesce(sum(n.avg_players) FILTER (WHERE p.date IS NULL), 0) AS entered
+        FROM players n LEFT JOIN players p ON p.appid IS NOT DISTINCT FROM n.appid AND p.date + INTERVAL 1 MONTH = n.date
+        GROUP BY n.date),
+gone AS (SELECT CAST(p.date + INTERVAL 1 MONTH AS DATE) AS date, sum(p.avg_players) AS vanished
+         FROM players p LEFT JOIN players n ON p.appid IS NOT DISTINCT FROM n.appid AND p.date + INTERVAL 1 MONTH = n.date
+         WHERE n.date IS NULL GROUP BY ALL)
+SELECT date, games, players, stayed_before, stayed_now, entered, coalesce(vanished, 0) AS vanished,
+       100 * (stayed_now - stayed_before) / nullif(stayed_before, 0) AS growth
+FROM now LEFT JOIN gone USING (date)
+""")
+
+_PLAIN_NAME_SQL = "nullif(trim(regexp_replace(lower(game_name), '[ \\t\\r\\n]+', ' ', 'g')), '')"
+
+WATCHLIST_REPORT_SQL = _with(f"""{_PLAYERS_SQL},
+ranked AS (SELECT *, rank() OVER (PARTITION BY date ORDER BY avg_players DESC) AS place FROM players),
+latest AS (SELECT * FROM ranked QUALIFY date = max(date) OVER (PARTITION BY appid)),
+entries AS (SELECT DISTINCT entry_id, game_name, owner, {_PLAIN_NAME_SQL} AS name FROM watchlist),
+names AS (SELECT DISTINCT appid, {_PLAIN_NAME_SQL} AS name FROM history_exports WHERE appid IS NOT NULL)
+SELECT e.entry_id, e.game_name, e.owner, n.appid, l.game_name AS current_name, l.date, l.avg_players, l.place,
+       m.avg_players AS prev_avg_players, y.avg_players AS year_ago_avg_players
+FROM entries e LEFT JOIN names n USING (name) LEFT JOIN latest l ON l.appid = n.appid
+LEFT JOIN players m ON m.appid = n.appid AND m.date + INTERVAL 1 MONTH = l.date
+LEFT JOIN players y ON y.appid = n.appid AND y.date + INTERVAL 12 MONTH = l.date
+""")
