@@ -6,6 +6,7 @@ is ``game_name``. Each job takes ``(spark, data_dir)``.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from trendline.operators import backtest as bt
 from trendline.operators import choice
 from trendline.operators import diagnostics as diag
 from trendline.operators import features as feat
-from trendline.operators import models
+from trendline.operators import models, pooled
 from trendline.plans.history import CHAIN_SQL, Panel
 from trendline.sources import tables
 from trendline.sources.tables import read_table
@@ -256,6 +257,28 @@ def forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_forecasts(Panel(spark, data_dir), _specs(spark, data_dir), tables.new_work_dir(spark, "forecast_next_month"))
 
 
+def write_pooled_forecasts(panel: Panel, out_dir: str) -> DataFrame:
+    """Train one model on all games, store it and forecast with the stored model; return its test forecasts.
+
+    Under ``out_dir`` the model is in ``pooled_model``, every game's next month
+    in ``pooled_next_month`` and the forecasts of the test months in ``pooled_test``.
+    """
+    rows = shared_split_features(panel)
+    pooled.fit(rows.where("split <> 'test'")).write().overwrite().save(f"{out_dir}/pooled_model")
+    model = PipelineModel.load(f"{out_dir}/pooled_model")
+    ahead = choice.with_next_month(rows.drop("split")).where(F.col("avg_players").isNull())
+    tables.overwrite_parquet(model.transform(ahead).select(KEY, "date", "pred", F.col("lag1").alias("naive")), f"{out_dir}/pooled_next_month")
+    tested = model.transform(rows.where("split = 'test'")).select(
+        KEY, "row_no", "date", F.col("avg_players").alias("y"), "pred", F.col("lag1").alias("naive"))
+    tables.overwrite_parquet(tested, f"{out_dir}/pooled_test")
+    return panel.spark.read.schema(tested.schema).parquet(f"{out_dir}/pooled_test")
+
+
+def pooled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test forecasts of one model trained on all games, which also serves games too short for their own."""
+    return write_pooled_forecasts(Panel(spark, data_dir), tables.new_work_dir(spark, "pooled_forecast"))
+
+
 # Expected-result SQL (DuckDB dialect) for the jobs that SQL states directly; the
 # multi-feature fits and the condition number are checked against NumPy.
 
