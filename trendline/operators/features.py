@@ -21,8 +21,11 @@ N_TEST = 2
 FOLD_WINDOWS = (12, 24, 36)
 
 
-def feature_table(named: DataFrame, key: str = KEY, target: str = TARGET) -> DataFrame:
-    """Complete feature rows per series, numbered 1, 2, ... in series order."""
+def feature_table(named: DataFrame, key: str = KEY, target: str = TARGET, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Complete feature rows per series, numbered 1, 2, ... in series order.
+
+    ``keep`` names further columns to keep: ``month`` or ``appid``.
+    """
     w = Window.partitionBy(key).orderBy(
         F.col("date").asc_nulls_last(), F.col("month").asc_nulls_last(),
         F.col("appid").asc_nulls_last(), F.col("avg_players").asc_nulls_last(),
@@ -45,7 +48,7 @@ def feature_table(named: DataFrame, key: str = KEY, target: str = TARGET) -> Dat
         key, F.row_number().over(numbered).alias("row_no"), "date", "avg_players", "peak_players",
         "lag1", "lag2", "ma3", F.col("month_num").cast("int").alias("month_num"),
         labels.month_sin("month_num").alias("month_sin"),
-        labels.month_cos("month_num").alias("month_cos"))
+        labels.month_cos("month_num").alias("month_cos"), *keep)
 
 
 def with_split(features: DataFrame, key: str = KEY, n_val: int = N_VAL, n_test: int = N_TEST) -> DataFrame:

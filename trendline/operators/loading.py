@@ -36,7 +36,7 @@ def history_with_names(fact: DataFrame, games: DataFrame, within: tuple[str, ...
     return games.join(fact, [*within, "appid"], "inner").select(*within, "game_name", *FACT_COLUMNS)
 
 
-def named_history(trimmed: DataFrame, as_of) -> DataFrame:
+def named_history(trimmed: DataFrame, as_of, within: tuple[str, ...] = ()) -> DataFrame:
     """:func:`history_with_names` of the dimension and fact of ``trimmed``, in one pass.
 
     The names of each id are gathered over a window partitioned by appid
@@ -45,12 +45,12 @@ def named_history(trimmed: DataFrame, as_of) -> DataFrame:
     month label, so the window stays small, and no join or second read of
     ``trimmed`` is needed.
     """
-    names = F.array_sort(F.collect_set("game_name").over(Window.partitionBy("appid")))
+    names = F.array_sort(F.collect_set("game_name").over(Window.partitionBy(*within, "appid")))
     year, month_num = labels.label_to_parts("month", as_of)
-    rows = (trimmed.select("appid", "month", "avg_players", "peak_players", "date", names.alias("names"),
+    rows = (trimmed.select(*within, "appid", "month", "avg_players", "peak_players", "date", names.alias("names"),
                            year.alias("year"), month_num.alias("month_num"))
             .dropna(subset=["year", "month_num"]))
-    return rows.select(F.explode("names").alias("game_name"), *FACT_COLUMNS)
+    return rows.select(*within, F.explode("names").alias("game_name"), *FACT_COLUMNS)
 
 
 def latest_player_data(named: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ from trendline.operators import backtest as bt
 from trendline.operators import choice
 from trendline.operators import diagnostics as diag
 from trendline.operators import features as feat
-from trendline.operators import models, pooled
+from trendline.operators import models, pooled, realtime
 from trendline.plans.history import CHAIN_SQL, Panel
 from trendline.sources import tables
 from trendline.sources.tables import read_table
@@ -279,6 +279,20 @@ def pooled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_pooled_forecasts(Panel(spark, data_dir), tables.new_work_dir(spark, "pooled_forecast"))
 
 
+def write_real_time_backtest(panel: Panel, out_dir: str) -> DataFrame:
+    """Write the table ``real_time_forecasts`` and its mean errors, ``real_time_errors``; return the former."""
+    made = realtime.real_time_forecasts(panel.exports, panel.as_of, panel.threshold, panel.k)
+    tables.overwrite_parquet(made, f"{out_dir}/real_time_forecasts")
+    stored = panel.spark.read.schema(made.schema).parquet(f"{out_dir}/real_time_forecasts")
+    tables.overwrite_parquet(realtime.mean_errors(stored), f"{out_dir}/real_time_errors")
+    return stored
+
+
+def real_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-month forecasts from the figures fetched by then, against those published after the month."""
+    return write_real_time_backtest(Panel(spark, data_dir), tables.new_work_dir(spark, "real_time_backtest"))
+
+
 # Expected-result SQL (DuckDB dialect) for the jobs that SQL states directly; the
 # multi-feature fits and the condition number are checked against NumPy.
 
