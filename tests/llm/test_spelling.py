@@ -3,6 +3,8 @@
 import random
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from trendline.llm import spelling
 
 
@@ -59,3 +61,12 @@ def test_runs_of_letters(spark):
     docs = spark.createDataFrame([(1, "Don't stop, ÀÉ x2y"), (2, None), (3, "")], "doc_id long, text string")
     assert [tuple(r) for r in spelling.letter_runs(docs).collect()] == [
         (1, w) for w in ("don", "t", "stop", "ÀÉ", "x", "y")]
+
+
+def test_words_are_not_gathered_for_a_broadcast(spark, capsys):
+    words = spark.createDataFrame([("letter",), ("letters",)] * 3, "word string")
+    spelling.near_words(words.distinct()).explain()
+    spelling.last_forms(words.filter("word = 'letter'").select("word", F.lit("letters").alias("form")).distinct()).explain()
+    spelling.spelling_variants(words).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans

@@ -8,6 +8,10 @@ words. A signature names two parts and their letters; near words share one.
 A single edit also leaves one half of a word as it is. Each signature therefore
 includes the first or the last half, which keeps anagrams apart. Words that
 share a signature are compared letter by letter.
+
+Tables of words are joined by merging. Stored words are compact, so Spark would
+take their signatures for a small table and gather them in the driver to
+broadcast them.
 """
 
 from __future__ import annotations
@@ -56,7 +60,7 @@ def near_words(words: DataFrame) -> DataFrame:
     a, b = keyed.alias("a"), keyed.alias("b")
     near = (F.col("a.key") == F.col("b.key")) & (F.col("a.word") < F.col("b.word")) & (
         F.levenshtein("a.word", "b.word", 1) == 1)
-    pairs = a.join(b, near).select(F.col("a.word"), F.col("b.word").alias("near")).distinct()
+    pairs = a.join(b.hint("merge"), near).select(F.col("a.word"), F.col("b.word").alias("near")).distinct()
     return pairs.select(F.explode(F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"))))
                         .alias("pair")).select("pair.*")
 
@@ -70,9 +74,9 @@ def last_forms(forms: DataFrame) -> DataFrame:
     state = cut_lineage(forms.select("word", F.col("form").alias("root")))
     while True:
         further = state.select(F.col("word").alias("root"), F.col("root").alias("_next"))
-        if state.join(further, "root", "left_semi").isEmpty():
+        if state.join(further.hint("merge"), "root", "left_semi").isEmpty():
             return state
-        state = cut_lineage(state.join(further, "root", "left").select("word", F.coalesce("_next", "root").alias("root")))
+        state = cut_lineage(state.join(further.hint("merge"), "root", "left").select("word", F.coalesce("_next", "root").alias("root")))
 
 
 def spelling_variants(words: DataFrame, min_count: int = MIN_COUNT, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -88,12 +92,12 @@ def spelling_variants(words: DataFrame, min_count: int = MIN_COUNT, min_length:
                           .filter(F.col("n") >= min_count))
     others = counted.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
     usual = F.min(F.struct((-F.col("near_n")).alias("less"), F.col("near").alias("word")))
-    near = near_words(counted).join(others, "near").groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), usual.alias("usual"))
+    near = near_words(counted).join(others.hint("merge"), "near").groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), usual.alias("usual"))
     usual_n = -F.col("usual.less")
     is_form = usual_n >= FACTOR * F.col("n")
-    found = cut_lineage(counted.join(near, "word", "left").select(
+    found = cut_lineage(counted.join(near.hint("merge"), "word", "left").select(
         "word", F.when(is_form, F.col("usual.word")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(is_form, usual_n).alias("form_n")))
     roots = last_forms(found.filter(F.col("form").isNotNull()))
-    return found.join(roots, "word", "left").select(
+    return found.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
