@@ -8,8 +8,8 @@ the keys it changed; ``foreachBatch`` writes them to the partition of that
 batch id, replacing it on replay, so the sink is exactly-once. The maintained
 table is the newest batch's row per key.
 
-Pages: each micro-batch is parsed in place and appended to stores partitioned
-by (run_id, batch_id), again replaced on replay. The harvest and the health
+Pages: each micro-batch is parsed once and its items are appended to a store
+partitioned by batch_id, again replaced on replay. The harvest and the health
 counts of the runs touched by the batch are then recomputed from the stores and
 replace those runs' output partitions, so listing pages and game pages of one
 run may arrive in any order and in any batch.
@@ -121,40 +121,30 @@ def run_page_stream(spark: SparkSession, pages_path: str, runs: DataFrame, out_d
                     max_files: int | None = None) -> None:
     """Process every available page file: parse, store, and recompute the touched runs.
 
-    Per micro-batch: parsed pages, anchors and history rows are appended to
-    logs partitioned by batch id, with an index of the runs each batch holds.
+    Per micro-batch: the items of its pages are appended to a log partitioned
+    by batch id, with an index of the runs each batch holds. Only the items are
+    stored, and no page is kept in memory, so a batch may be of any size.
     The runs touched by the batch are then recomputed from exactly the batches
     that hold them (partition pruning on batch id), and their harvest rows and
     health counts are appended to output logs. Replaying a batch replaces its
     partitions, so output is exactly-once.
     """
     source = stream_source(spark, pages_path, schemas.CHART_PAGES, max_files)
-    store = {name: f"{out_dir}/store/{name}" for name in ("pages", "anchors", "candidates", "runs")}
+    store = {name: f"{out_dir}/store/{name}" for name in ("items", "runs")}
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds several writes; keep it in memory for this batch only.
-        classified = parse.classify(tables.spread(batch)).persist()
-        touched = classified.select("run_id").distinct()
-        schema = {
-            "pages": _write_batch(classified.drop("html"), store["pages"], batch_id),
-            "anchors": _write_batch(parse.listing_anchors(classified), store["anchors"], batch_id),
-            "candidates": _write_batch(parse.history_candidates(classified), store["candidates"], batch_id),
-            "runs": _write_batch(touched, store["runs"], batch_id),
-        }
-        index = tables.read_parquet_or_empty(spark, store["runs"], schema["runs"])
+        schema = _write_batch(parse.page_items(parse.classify(tables.spread(batch))), store["items"], batch_id)
+        items = tables.read_parquet_or_empty(spark, store["items"], schema)
+        new_runs = items.where(F.col("batch_id") == batch_id).select("run_id").distinct()
+        index = tables.read_parquet_or_empty(spark, store["runs"], _write_batch(new_runs, store["runs"], batch_id))
+        touched = index.where(F.col("batch_id") == batch_id).select("run_id")
         holding = index.join(touched, "run_id", "left_semi").select("batch_id").distinct()
-
-        def stored(name):
-            rows = tables.read_parquet_or_empty(spark, store[name], schema[name])
-            return (rows.join(holding, "batch_id", "left_semi").drop("batch_id")
-                    .join(touched, "run_id", "left_semi"))
-
-        pages_seen, anchors, candidates = stored("pages"), stored("anchors"), stored("candidates")
+        items = items.join(holding, "batch_id", "left_semi").drop("batch_id").join(touched, "run_id", "left_semi")
+        pages_seen, anchors, candidates = parse.pages_of(items), parse.anchors_of(items), parse.rows_of(items)
         entries = hv.counted_entries(anchors, runs)
         _write_batch(hv.harvest_history(entries, candidates), f"{out_dir}/harvest", batch_id)
         health = hv.crawl_health(runs.join(touched, "run_id", "left_semi"), pages_seen, entries, candidates)
         _write_batch(health, f"{out_dir}/health", batch_id)
-        classified.unpersist()
 
     query = (source.writeStream.foreachBatch(process)
              .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start())
