@@ -75,3 +75,13 @@ def test_page_stream_matches_batch_harvest_and_health(spark, odd_dir):
     assert same(crawl.harvest, jobs.harvested(spark, out))
     batch_health = harvesting.crawl_health(spark, odd_dir)
     assert same(batch_health, jobs.health(spark, out, runs))
+
+
+def test_page_stream_keeps_no_pages_in_memory(spark, sf_small, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a batch of pages may be larger than memory")
+
+    monkeypatch.setattr(type(spark.range(0)), "persist", refuse)
+    out = tempfile.mkdtemp(prefix="stream-pages-")
+    jobs.run_page_stream(spark, table_path(sf_small, "chart_pages"), read_table(spark, sf_small, "crawl_runs"), out)
+    assert jobs.harvested(spark, out).count() > 0
