@@ -90,3 +90,11 @@ def test_revisions_do_not_depend_on_bucket_width(spark, odd_dir, seconds):
     base = ops.history_revisions(ex)
     other = ops.history_revisions(ex, bucket_seconds=seconds)
     assert base.count() == other.count() and base.exceptAll(other).count() == 0
+
+
+def test_revisions_shuffle_each_row_once(spark, capsys):
+    from trendline.operators import exports as ops
+    from trendline.sources import schemas
+    ops.history_revisions(spark.createDataFrame([], schemas.HISTORY_EXPORTS)).explain()
+    shuffles = capsys.readouterr().out.count("Exchange hashpartitioning")
+    assert shuffles <= 3  # the rows, listed for either use of them, and one summary row for each bucket
