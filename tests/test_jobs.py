@@ -102,3 +102,9 @@ def test_trends_of_chosen_games(spark, sf_small):
     names = [r.game_name for r in every.select("game_name").distinct().orderBy("game_name").limit(2).collect()]
     chosen = history.chart_game_trends(spark, sf_small, games=names)
     assert same(chosen, every.where(F.col("game_name").isin(names))) and chosen.count()
+
+
+def test_small_runs_share_files(spark, sf_small, tmp_path):
+    from trendline.plans import harvesting
+    rows = harvesting.run_harvest(harvesting.Crawl.load(spark, sf_small), str(tmp_path))
+    assert len(list(tmp_path.glob("raw_history/**/*.parquet"))) < rows.select("run_id").distinct().count()
