@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendline.llm.overlap import PERCENT, near_duplicates
-from trendline.llm.shingles import mix, word_hashes
+from trendline.llm.shingles import batched, distinct, mix, word_hashes
 from trendline.llm.text import text_or_empty
 from trendline.sources.tables import cut_lineage, table_path
 
@@ -31,8 +31,6 @@ RECALL = 0.9999
 ROWS = 3
 PASSAGE_WORDS = 50
 PIECE_WORDS = 20
-#: Rows are handed back to Spark in batches of about this many.
-BATCH = 1 << 18
 
 
 def tuned_bands(recall: float = RECALL, rows: int = ROWS, similarity: float = PERCENT / 100) -> int:
@@ -61,9 +59,8 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text: str = "te
     return held.join(first, "component").filter(place != F.col("_first")).select("doc_id", "line").distinct()
 
 
-def _joined(hashes: np.ndarray, length: int) -> np.ndarray:
-    """One hash for the ``length`` words at every position that has so many."""
-    have = 1
+def _joined(hashes: np.ndarray, length: int, have: int = 1) -> np.ndarray:
+    """One hash for the ``length`` words at every position that has so many, from those of ``have`` words."""
     while have < length:
         step = min(have, length - have)
         hashes = mix(hashes[:-step] * np.uint64(0x9E3779B97F4A7C15) + hashes[step:])
@@ -80,8 +77,9 @@ class Passages:
         self.stretch_of = np.zeros(0, np.int64)
         if len(words) < PASSAGE_WORDS:
             return
-        self.runs = _joined(words, PASSAGE_WORDS)
-        least, have, pieces = _joined(words, PIECE_WORDS), 1, PASSAGE_WORDS - PIECE_WORDS + 1
+        short = _joined(words, 16)
+        self.runs = _joined(short, PASSAGE_WORDS, 16)
+        least, have, pieces = _joined(short, PIECE_WORDS, 16), 1, PASSAGE_WORDS - PIECE_WORDS + 1
         while have < pieces:
             step = min(have, pieces - have)
             least = np.minimum(least[:-step], least[step:])
@@ -94,8 +92,10 @@ class Passages:
 
     def repeated_words(self, seen: np.ndarray) -> np.ndarray:
         """Which words lie in a run that is ``seen`` or that stands further up in the text, without overlap."""
-        _, first, which = np.unique(self.runs, return_index=True, return_inverse=True)
-        repeats = np.arange(len(self.runs)) - first[which] >= PASSAGE_WORDS
+        repeats = np.zeros(len(self.runs), bool)
+        if len(distinct(self.runs)) < len(self.runs):
+            _, first, which = np.unique(self.runs, return_index=True, return_inverse=True)
+            repeats = np.arange(len(self.runs)) - first[which] >= PASSAGE_WORDS
         if len(seen):
             repeats |= np.isin(self.runs, seen) | np.isin(self.stretches, seen)[self.stretch_of]
         at = np.flatnonzero(repeats)
@@ -105,25 +105,6 @@ class Passages:
         return np.cumsum(edges)[:-1] > 0
 
 
-def _batched(rows: Iterator, names: list[str]) -> Iterator:
-    """Record batches from ``rows``, each a document and one array for every further column."""
-    import pyarrow as pa
-
-    parts, size = [], 0
-
-    def batch() -> pa.RecordBatch:
-        columns = [np.concatenate(c) for c in zip(*parts, strict=True)] or [np.zeros(0, np.int64)] * len(names)
-        return pa.record_batch([pa.array(c.view(np.int64)) for c in columns], names)
-
-    for doc_id, *columns in rows:
-        parts.append([np.full(len(columns[0]), doc_id, np.int64), *columns])
-        size += len(columns[0])
-        if size >= BATCH:
-            yield batch()
-            parts, size = [], 0
-    yield batch()
-
-
 def _stretches(batches: Iterator) -> Iterator:
     def rows() -> Iterator:
         for batch in batches:
@@ -131,7 +112,7 @@ def _stretches(batches: Iterator) -> Iterator:
                 found = Passages(text.as_py().encode())
                 yield doc_id, found.marks, found.stretches
 
-    return _batched(rows(), ["doc_id", "mark", "stretch"])
+    return batched(rows(), ["doc_id", "mark", "stretch"])
 
 
 def _runs(batches: Iterator) -> Iterator:
@@ -142,7 +123,7 @@ def _runs(batches: Iterator) -> Iterator:
                 wanted = np.isin(found.stretches, chosen.values.to_numpy().view(np.uint64))
                 yield doc_id, np.unique(found.runs[wanted[found.stretch_of]])
 
-    return _batched(rows(), ["doc_id", "hash"])
+    return batched(rows(), ["doc_id", "hash"])
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
