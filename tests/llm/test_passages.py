@@ -5,7 +5,7 @@ from hashlib import sha256
 
 import pytest
 
-from trendline.llm.passages import SuffixIndex, covered, deduplicated_passages, without_repeats
+from trendline.llm.passages import SuffixIndex, covered, deduplicated_passages, shared_stretches, without_repeats
 
 
 def expected(rows):
@@ -52,3 +52,20 @@ def test_batches_that_arrive_later(spark):
 def test_stored_documents(spark, odd_dir):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()]
     assert {r[0]: tuple(r)[1:] for r in deduplicated_passages(spark, odd_dir).collect()} == expected(rows)
+
+
+def test_copies_are_not_compared_string_by_string(spark):
+    """Only the edges of a shared passage, where its surroundings differ, reach the index of strings."""
+    rng = random.Random(8)
+
+    def fresh(size):
+        return "".join(rng.choice("abcdefghijklmnop ") for _ in range(size))
+
+    copy, passage = fresh(3000), fresh(3000)
+    rows = [(i, copy) for i in range(6)] + [(i, fresh(500) + passage + fresh(500)) for i in range(6, 12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    shared = shared_stretches(docs).collect()
+    assert {r.doc_id for r in shared if r.repeats} == {1, 2, 3, 4, 5, 7, 8, 9, 10, 11}
+    # The passage has over 200 stretches; only a few at each edge differ.
+    assert len([r for r in shared if not r.repeats]) < 10 * 6
+    assert {r[0]: tuple(r)[1:5] for r in without_repeats(docs).collect()} == expected(rows)
