@@ -85,3 +85,19 @@ def test_page_stream_keeps_no_pages_in_memory(spark, sf_small, monkeypatch):
     out = tempfile.mkdtemp(prefix="stream-pages-")
     jobs.run_page_stream(spark, table_path(sf_small, "chart_pages"), read_table(spark, sf_small, "crawl_runs"), out)
     assert jobs.harvested(spark, out).count() > 0
+
+
+def test_page_stream_decodes_few_pages_at_once(spark, sf_small, monkeypatch):
+    """Thousands of whole pages decoded together for each core would fill an executor."""
+    name, seen = "spark.sql.parquet.columnarReaderBatchSize", []
+    before, items = spark.conf.get(name), jobs.parse.page_items
+
+    def watched(pages):
+        seen.append(int(spark.conf.get(name)))
+        return items(pages)
+
+    monkeypatch.setattr(jobs.parse, "page_items", watched)
+    out = tempfile.mkdtemp(prefix="stream-pages-")
+    jobs.run_page_stream(spark, table_path(sf_small, "chart_pages"), read_table(spark, sf_small, "crawl_runs"), out)
+    assert seen and max(seen) <= 64
+    assert spark.conf.get(name) == before

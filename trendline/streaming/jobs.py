@@ -146,9 +146,11 @@ def run_page_stream(spark: SparkSession, pages_path: str, runs: DataFrame, out_d
         health = hv.crawl_health(runs.join(touched, "run_id", "left_semi"), pages_seen, entries, candidates)
         _write_batch(health, f"{out_dir}/health", batch_id)
 
-    query = (source.writeStream.foreachBatch(process)
-             .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start())
-    _run_until_caught_up(query)
+    # The source reads its files with the settings of this session, for as long as the stream runs.
+    with tables.few_rows_at_once(spark):
+        query = (source.writeStream.foreachBatch(process)
+                 .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start())
+        _run_until_caught_up(query)
 
 
 def harvested(spark: SparkSession, out_dir: str) -> DataFrame:
