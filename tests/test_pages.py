@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests import page_walker as ref
 from tests.oracle import canon
 from trendline.plans import harvesting as plans
+from trendline.sources import tables
 from trendline.sources.pages import classify, decode_entities, history_candidates, listing_anchors
 
 
@@ -124,3 +125,13 @@ def test_health_and_rejects_read_the_html_once(spark, sf_small):
     for job in (plans.crawl_health, plans.harvest_rejects):
         plan = job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("html#") == 0 or plan.count("Relation") == 1
+
+
+def test_more_pages_give_more_tasks_not_larger_ones(spark):
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(50)), lambda k: F.sha2(F.concat_ws(":", "id", k), 256)), "")
+    pages = spark.range(0, 3000, numPartitions=3).select("id", text.alias("html"))
+    with tables.setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "512k"):
+        sizes = tables.spread(pages).groupBy(F.spark_partition_id().alias("part")).agg(
+            F.count("html").alias("pages"), F.min(F.length("html"))).collect()
+    assert len(sizes) > spark.sparkContext.defaultParallelism
+    assert sum(r.pages for r in sizes) == 3000
