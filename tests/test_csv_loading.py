@@ -76,3 +76,12 @@ def test_trimmed_files_load_like_raw_ones_and_reloading_adds_nothing(spark, odd_
     named = loading.history_with_names(again["player_history"], again["games"], csv_loading.RUN)
     assert rows_of(spark.table("top_games_avg")) == rows_of(loading.top_games_avg(named, csv_loading.RUN))
     assert spark.table("latest_player_data").columns[0] == "run_id"
+
+
+def test_labels_are_parsed_once_for_each_row(spark):
+    rows = spark.range(3).selectExpr("id AS appid", "'A' AS game_name", "concat('July ', 2020 + id) AS month", "1.0 AS avg_players",
+                                     "2 AS peak_players", "CAST(NULL AS date) AS date")
+    facts = loading.player_history(rows, history.AS_OF)
+    plan = facts._jdf.queryExecution().optimizedPlan().toString()
+    assert sum(labels.LAST_30_DAYS in line for line in plan.splitlines()) == 1
+    assert sorted((r.year, r.month_num) for r in facts.collect()) == [(2020, 7), (2021, 7), (2022, 7)]
