@@ -85,3 +85,18 @@ def test_labels_are_parsed_once_for_each_row(spark):
     plan = facts._jdf.queryExecution().optimizedPlan().toString()
     assert sum(labels.LAST_30_DAYS in line for line in plan.splitlines()) == 1
     assert sorted((r.year, r.month_num) for r in facts.collect()) == [(2020, 7), (2021, 7), (2022, 7)]
+
+
+def test_many_folders_are_listed_by_few_tasks(spark):
+    path = tempfile.mkdtemp(prefix="csv-") + "/runs"
+    rows = spark.range(60).selectExpr("id AS run_id", "id AS appid", "'A' AS game_name", "'July 2025' AS month", "1.0D AS avg_players",
+                                      "id AS peak_players")
+    csv_loading.write_run_csv(rows, path)
+    context = spark.sparkContext
+    context.setJobGroup("listing", "list the folders")
+    found = tables.read_csv(spark, path, schemas.RUN_CSV)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [s for j in status.getJobIdsForGroup("listing") for s in status.getJobInfo(j).stageIds]
+    assert max(status.getStageInfo(s).numTasks for s in stages) <= 4 * context.defaultParallelism
+    assert found.count() == 60
