@@ -3,9 +3,10 @@
 import random
 import re
 
-from trendline.llm import overlap
+from trendline.llm import graph, overlap
 from trendline.llm.graph import components
 from trendline.llm.shingles import shingle_sets
+from trendline.sources.tables import cut_lineage, setting
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -83,3 +84,21 @@ def test_long_words_with_regular_letters_differ():
     word = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
     first, second = shingle_sets([word, word.translate(str.maketrans("ab", "ba"))])
     assert first[0] != second[0]
+
+
+def test_band_keys_are_shuffled_once(spark, monkeypatch, capsys):
+    def explained(df):
+        df.explain()
+        return cut_lineage(df)
+
+    monkeypatch.setattr(graph, "cut_lineage", explained)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert run(spark, [(1, "a b"), (2, "A  b"), (3, "c")]) == {1: (1, 1), 2: (1, 1), 3: (1, 3)}
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(key#") == 1
+
+
+def test_only_texts_with_neighbours_are_joined(spark):
+    items = spark.range(-5000, 5000).selectExpr("id", "'text' AS text")
+    wanted = set(range(-5000, 5000, 100))
+    found = {r.id for r in overlap.mostly_among(items, spark.createDataFrame([(i,) for i in wanted], "id long")).collect()}
+    assert wanted <= found and len(found) < 110

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendline.llm.graph import components
@@ -27,6 +27,8 @@ PERCENT = 80
 BANDS, ROWS = 72, 5
 #: Larger neighbourhoods are cut into blocks, and every two blocks are compared in a task of their own.
 TASK_CHARS = 16_000_000
+#: Ids to look for are marked in so many bits, which every task gets.
+MARKS = 1 << 24
 SLICE = 500
 
 
@@ -142,6 +144,20 @@ def _link(batches: Iterator) -> Iterator:
     yield solved()
 
 
+def mostly_among(items: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``items`` whose ``id`` is in ``ids``, and a few others.
+
+    A join with ``ids`` afterwards is exact and need not shuffle the texts that
+    nobody asks for. What each task gets is bounded, however many ids there are;
+    more ids only let more other rows through.
+    """
+    mark = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    word, bit = F.floor(mark / 64), (mark % 64).cast("int")
+    marks = ids.groupBy(word.alias("_word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    return items.join(F.broadcast(marks), word == F.col("_word")).filter(F.getbit("_bits", bit) == 1).select(*items.columns)
+
+
 def near_duplicates(items: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """``id``, ``n_shingles`` and ``component`` for the texts of ``items`` (``id`` long, ``text``).
 
@@ -157,13 +173,16 @@ def near_duplicates(items: DataFrame, bands: int = BANDS, rows: int = ROWS) -> D
     same = facts.join(first, "digest").select(F.col("id").alias("a"), F.col("first").alias("b"))
     same = cut_lineage(same.filter(F.col("a") != F.col("b")))
     keyed = described.join(same.select(F.col("a").alias("id")), "id", "left_anti").select("id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("_last")).filter(F.col("b") < F.col("_last"))
-    near = components(keyed.join(shared, "key").select(F.col("id").alias("a"), "b"))
-    texts = cut_lineage(items.join(near, "id").dropDuplicates(["id"]))
-    blocks = texts.groupBy("component").agg(F.ceil(F.sum(F.length("text")) / TASK_CHARS).alias("_blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("_blocks"))
-    placed = texts.join(blocks, "component").select("id", "text", "component", own.alias("_own"), F.explode(
-        F.sequence(F.lit(0).cast("long"), F.greatest(F.col("_blocks"), F.lit(1)) - 1)).alias("_other"))
+    least = F.min("id").over(Window.partitionBy("key"))
+    near = components(keyed.select(F.col("id").alias("a"), least.alias("b")))
+    texts = cut_lineage(mostly_among(items, near).join(near, "id").dropDuplicates(["id"]))
+    # Few neighbourhoods need several blocks, so the texts stay where they are until they are placed.
+    large = (texts.groupBy("component").agg(F.ceil(F.sum(F.length("text")) / TASK_CHARS).alias("_blocks"))
+             .filter(F.col("_blocks") > 1))
+    blocks = F.coalesce("_blocks", F.lit(1).cast("long"))
+    own = F.pmod(F.xxhash64("id"), blocks)
+    placed = texts.join(F.broadcast(large), "component", "left").select("id", "text", "component", own.alias("_own"), F.explode(
+        F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("_other"))
     place = F.concat_ws(":", "component", F.least("_own", "_other"), F.greatest("_own", "_other"))
     links = (placed.select(place.alias("place"), "id", "text").repartition("place").sortWithinPartitions("place")
              .mapInArrow(_link, "a long, b long"))
